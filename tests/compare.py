@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import glob
 import math
@@ -27,6 +28,14 @@ def _norm(v):
         return None
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, datetime.date):
+        return datetime.datetime.combine(v, datetime.time())
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float) and math.isnan(v):

@@ -187,9 +187,12 @@ def snowflake_fact(
     seller: DataFrame,
     category: DataFrame,
     fulfillment: DataFrame,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Five-way snowflake fact rows: NULL fulfillment reads as dropship and
-    values outside the four members drop the row."""
+    values outside the four members drop the row.  ``carry`` names staging
+    columns passed through to the fact (such as a record's file and
+    number)."""
     rows = staging.where(F.col("id").isNotNull()).withColumn(
         "_ftype", snowflake_fulfillment(F.col("fulfillment_type"))
     ).where(F.col("_ftype").isNotNull())
@@ -204,6 +207,7 @@ def snowflake_fact(
     rows = rows.join(ful, on="_ftype", how="inner")
     zero2 = F.lit(0).cast("decimal(15,2)")
     return rows.select(
+        *carry,
         "product_id",
         "brand_id",
         "seller_id",

@@ -18,12 +18,13 @@ from bazaarlake.sources.tables import listings, new_run_dir, read_table
 from bazaarlake.sources.warehouse_store import Warehouse
 
 
-def as_staging(df: DataFrame) -> DataFrame:
-    """The 19 staging columns, in order, with their staging types."""
+def as_staging(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The 19 staging columns, in order, with their staging types, after
+    the ``carry`` columns."""
     missing = [n for n in STAGING_NAMES if n not in df.columns]
     if missing:
         raise ValueError(f"input lacks staging columns: {missing}")
-    return df.select(*[F.col(n).cast(t).alias(n) for n, t in STAGING_COLUMNS])
+    return df.select(*carry, *[F.col(n).cast(t).alias(n) for n, t in STAGING_COLUMNS])
 
 
 @dataclass
@@ -333,7 +334,9 @@ def init_snowflake(
     return wh
 
 
-def run_snowflake_load(spark: SparkSession, batch: DataFrame, root: str, batch_id: str) -> SnowflakeLoad:
+def run_snowflake_load(
+    spark: SparkSession, batch: DataFrame, root: str, batch_id: str, carry: tuple[str, ...] = ()
+) -> SnowflakeLoad:
     """Incremental snowflake load of one staging batch.
 
     Unseen brand, seller and category names, then unseen product ids, are
@@ -342,13 +345,13 @@ def run_snowflake_load(spark: SparkSession, batch: DataFrame, root: str, batch_i
     so a rerun after a stop adds nothing twice.
     """
     wh = Warehouse(spark, root)
-    staging = as_staging(batch)
+    staging = as_staging(batch, carry)
     brand = wh.append("dim_brand", wh_ops.new_members(wh.read("dim_brand"), staging, BRAND))
     seller = wh.append("dim_seller", wh_ops.new_members(wh.read("dim_seller"), staging, SELLER))
     category = wh.append("dim_category", wh_ops.new_members(wh.read("dim_category"), staging, CATEGORY))
     product = wh.append("dim_product", wh_ops.new_products(wh.read("dim_product"), staging, brand, category))
     ful = wh.read("dim_fulfillment")
-    fact_rows = wh_ops.snowflake_fact(staging, product, brand, seller, category, ful)
+    fact_rows = wh_ops.snowflake_fact(staging, product, brand, seller, category, ful, carry)
     fact_all = wh.write_batch("fact_product_sales", batch_id, fact_rows)
     fact = fact_all.where(F.col("load_batch") == batch_id).drop("load_batch")
     counts = wh_ops.table_row_counts(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bazaarlake.functions import normalize_text
 from bazaarlake.operators import warehouse as wh_ops
+from bazaarlake.operators.keys import range_partitions
 from bazaarlake.operators.warehouse import BRAND, SELLER
 from bazaarlake.plans.sql_text import normalized
 from bazaarlake.plans.warehouse_loads import STAR_FACT_COLUMNS, as_staging
@@ -117,9 +118,7 @@ def feed_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     ext = F.unix_micros("extracted_at")
     # Running maximum of extraction time over strictly earlier arrivals,
     # computed per range partition plus the maxima of earlier partitions.
-    parts = feed.withColumns({"_r": recv, "_e": ext}).repartitionByRange("_r").withColumn(
-        "_pid", F.spark_partition_id()
-    )
+    parts = range_partitions(feed.withColumns({"_r": recv, "_e": ext}), ["_r"])
     local = Window.partitionBy("_pid").orderBy("_r").rangeBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("_local_max", F.max("_e").over(local))
     per = parts.groupBy("_pid").agg(F.max("_e").alias("_pmax"))

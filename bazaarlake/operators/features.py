@@ -59,9 +59,13 @@ def standardize(fit: DataFrame, df: DataFrame, cols: Sequence[str], names: Seque
     return df.withColumns(out)
 
 
-def clustering_features(clean: DataFrame) -> DataFrame:
-    """row_index and the four z-scored clustering features (NULL as 0)."""
-    raw = clean.select("row_index", *[zero_filled(c).alias(z) for z, c in CLUSTER_FEATURES])
+CLUSTER_Z = tuple(z for z, _ in CLUSTER_FEATURES)
+
+
+def clustering_features(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """row_index, ``keep`` columns and the four z-scored clustering
+    features (NULL as 0), one row per cleaned row."""
+    raw = clean.select("row_index", *keep, *[zero_filled(c).alias(z) for z, c in CLUSTER_FEATURES])
     names = [z for z, _ in CLUSTER_FEATURES]
     return standardize(raw, raw, names)
 

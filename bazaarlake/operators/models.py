@@ -142,16 +142,21 @@ def knn_regress(train: DataFrame, test: DataFrame, target: str = "revenue", k: i
 
 # --- classifiers ------------------------------------------------------------------
 
-_CLASS_INDEX = F.create_map(*[x for i, c in enumerate(CLASSES) for x in (F.lit(c), F.lit(float(i)))])
-_CLASS_NAME = F.create_map(*[x for i, c in enumerate(CLASSES) for x in (F.lit(float(i)), F.lit(c))])
+def _class_index():
+    return F.create_map(*[x for i, c in enumerate(CLASSES) for x in (F.lit(c), F.lit(float(i)))])
+
+
+def _class_name():
+    return F.create_map(*[x for i, c in enumerate(CLASSES) for x in (F.lit(float(i)), F.lit(c))])
 
 
 def _indexed(df: DataFrame, label: str) -> DataFrame:
-    return df.withColumn("_label", _CLASS_INDEX[F.col(label)])
+    return df.withColumn("_label", _class_index()[F.col(label)])
 
 
 def _class_out(pred: DataFrame, label: str) -> DataFrame:
-    return pred.select("row_index", F.col(label).alias("actual"), _CLASS_NAME[F.col("prediction").cast("double")].alias("prediction"))
+    name = _class_name()[F.col("prediction").cast("double")]
+    return pred.select("row_index", F.col(label).alias("actual"), name.alias("prediction"))
 
 
 def rf_classify(train: DataFrame, test: DataFrame, label: str = "rating_class"):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bazaarlake.operators import cleaning, features, models
 from bazaarlake.sources.csv_io import write_csv
-from bazaarlake.sources.tables import listings, new_run_dir
+from bazaarlake.sources.tables import ensure_checkpoint_dir, listings, new_run_dir
 from bazaarlake.sources.warehouse_store import Warehouse
 
 REGRESSORS = (
@@ -34,15 +34,23 @@ def _supervised(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.supervised_features(cleaning.clean_listings(listings(spark, tables_dir)))
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Rows written once to the checkpoint folder (a split, or a model's
+    predictions), so every model, score and report reads the same rows
+    without recomputing them, and lineage stays short."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def revenue_sets(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Training and test rows of the seeded 80/20 split."""
-    split = features.train_test_split(_supervised(spark, tables_dir)).cache()
+    split = _materialized(features.train_test_split(_supervised(spark, tables_dir)))
     return split.where(~F.col("is_test")), split.where(F.col("is_test"))
 
 
 def rating_sets(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Training and test rows of the stratified 80/20 split."""
-    split = features.stratified_split(_supervised(spark, tables_dir), "rating_class").cache()
+    split = _materialized(features.stratified_split(_supervised(spark, tables_dir), "rating_class"))
     return split.where(~F.col("is_test")), split.where(F.col("is_test"))
 
 
@@ -127,14 +135,14 @@ def _score_rows(spark: SparkSession, tables_dir: str, regressors=REGRESSORS, cla
     train, test = revenue_sets(spark, tables_dir)
     for name, fn in regressors:
         pred, model = fn(train, test)
-        pred = pred.cache()
+        pred = _materialized(pred)
         m = models.regression_metrics(pred).first()
         rows.append(("Regression", name, m.r2, "R2", m.rmse))
         fitted[("Regression", name)] = (pred, model)
     ctrain, ctest = rating_sets(spark, tables_dir)
     for name, fn in classifiers:
         pred, model = fn(ctrain, ctest)
-        pred = pred.cache()
+        pred = _materialized(pred)
         acc = models.classification_accuracy(pred).first().accuracy
         rows.append(("Classification", name, acc, "Accuracy", None))
         fitted[("Classification", name)] = (pred, model)

@@ -21,33 +21,19 @@ def _topk_fn(feats: Sequence[str], k: int, payload: str | None):
     feats = list(feats)
 
     def fn(q: dict, r: dict):
-        x = feature_matrix(q, feats)
-        y = feature_matrix(r, feats)
-        d = distances(x, y)
-        rid = r["_id"]
+        d = distances(feature_matrix(q, feats), feature_matrix(r, feats))
         kk = min(k, d.shape[1])
-        out_q, out_r, out_d, out_p = [], [], [], []
-        for i in range(d.shape[0]):
-            row = d[i]
-            if kk < row.shape[0]:
-                cut = np.partition(row, kk - 1)[kk - 1]
-                idx = np.nonzero(row <= cut)[0]
-            else:
-                idx = np.arange(row.shape[0])
-            order = np.lexsort((rid[idx], row[idx]))[:kk]
-            sel = idx[order]
-            out_q.append(np.full(sel.shape[0], q["_id"][i], dtype=np.int64))
-            out_r.append(rid[sel].astype(np.int64))
-            out_d.append(row[sel])
-            if payload is not None:
-                out_p.append(r[payload][sel])
+        # Everything at or below each row's k-th smallest distance: k rows,
+        # plus any ties, which the final ranking orders by reference id.
+        cut = np.partition(d, kk - 1, axis=1)[:, kk - 1] if kk < d.shape[1] else d.max(axis=1)
+        qi, ri = np.nonzero(d <= cut[:, None])
         out = {
-            "qid": np.concatenate(out_q),
-            "rid": np.concatenate(out_r),
-            "dist": np.concatenate(out_d),
+            "qid": q["_id"].astype(np.int64)[qi],
+            "rid": r["_id"].astype(np.int64)[ri],
+            "dist": d[qi, ri],
         }
         if payload is not None:
-            out["payload"] = np.concatenate(out_p)
+            out["payload"] = r[payload][ri]
         return out
 
     return fn
@@ -78,21 +64,15 @@ def _kdist_fn(feats: Sequence[str], k: int):
     feats = list(feats)
 
     def fn(q: dict, r: dict):
-        x = feature_matrix(q, feats)
-        y = feature_matrix(r, feats)
-        d = distances(x, y)
+        d = distances(feature_matrix(q, feats), feature_matrix(r, feats))
         w = r["w"].astype(np.int64)
-        out_q, out_d, out_w = [], [], []
-        for i in range(d.shape[0]):
-            row = d[i]
-            order = np.argsort(row, kind="stable")
-            cum = np.cumsum(w[order])
-            stop = int(np.searchsorted(cum, k)) + 1
-            sel = order[:stop]
-            out_q.append(np.full(sel.shape[0], q["_id"][i], dtype=np.int64))
-            out_d.append(row[sel])
-            out_w.append(w[sel])
-        return {"qid": np.concatenate(out_q), "dist": np.concatenate(out_d), "w": np.concatenate(out_w)}
+        # Every weight is at least 1, so the k smallest distances of a row
+        # always reach cumulative weight k; keep those k.
+        kk = min(k, d.shape[1])
+        idx = np.argpartition(d, kk - 1, axis=1)[:, :kk] if kk < d.shape[1] else np.tile(np.arange(d.shape[1]), (d.shape[0], 1))
+        rows = np.repeat(np.arange(d.shape[0]), idx.shape[1])
+        cols = idx.reshape(-1)
+        return {"qid": q["_id"].astype(np.int64)[rows], "dist": d[rows, cols], "w": w[cols]}
 
     return fn
 

@@ -74,6 +74,10 @@ def pair_map(
     qb = _blocked(query, query_cols, bq, 17).select(F.col("_blk").alias("_qb"), F.col("pts").alias("q"))
     rb = _blocked(ref, ref_cols, br, 29).select(F.col("_blk").alias("_rb"), F.col("pts").alias("r"))
     pairs = qb.withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(br - 1)))).join(rb, on="_rb", how="inner")
+    # Block pairs are few rows but heavy work: spread them over the cluster
+    # explicitly, since adaptive execution would coalesce them by bytes.
+    slots = max(1, query.sparkSession.sparkContext.defaultParallelism)
+    pairs = pairs.repartition(min(bq * br, 4 * slots), "_qb", "_rb")
     q_names, r_names = list(query_cols), list(ref_cols)
     out_schema = pairs.sparkSession.createDataFrame([], schema).schema
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType.simpleString())) for f in out_schema.fields])

@@ -45,7 +45,9 @@ def test_discount_rate(spark):
 
 
 def test_price_segment(spark):
-    vals = [0, 100000, 100000.01, 500000, 2000000, 2000001, None]
+    from decimal import Decimal
+
+    vals = [Decimal(v) if v is not None else None for v in ("0", "100000", "100000.01", "500000", "2000000", "2000001")] + [None]
     got = _apply(spark, vals, price_segment, "decimal(15,2)")
     assert got == [None, "<100k", "100k-500k", "100k-500k", "500k-2M", ">2M", None]
 

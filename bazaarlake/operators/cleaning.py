@@ -20,8 +20,15 @@ TEXT_COLUMNS = ("brand", "current_seller", "fulfillment_type")
 
 
 def drop_missing(df: DataFrame, cols: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Keep rows where every column in ``cols`` is non-NULL."""
-    return df.dropna(how="any", subset=list(cols))
+    """Keep rows where every column in ``cols`` is non-NULL.
+
+    Written as IS NOT NULL predicates (not ``dropna``) so the Parquet scan
+    can push them down.
+    """
+    cond = F.col(cols[0]).isNotNull()
+    for c in cols[1:]:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
 
 
 def filter_valid(df: DataFrame) -> DataFrame:

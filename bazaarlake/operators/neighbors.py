@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,3 +105,76 @@ def k_distances(df: DataFrame, feats: Sequence[str], k: int = 5, id_col: str = "
     reached = cands.withColumn("cum", F.sum("w").over(w)).where(F.col("cum") >= k)
     kd = reached.groupBy("qid").agg(F.min("dist").alias("k_distance"))
     return members.join(kd, members["_id"] == kd["qid"], "left").select(id_col, "k_distance")
+
+
+def _zorder_key(cols: Sequence, bits: int = 15):
+    """Interleave the top ``bits`` bits of each column (already scaled to
+    [0, 2^bits)) into one bigint, a Z-order (Morton) key."""
+    key = F.lit(0).cast("bigint")
+    dims = len(cols)
+    for b in range(bits):
+        for d, c in enumerate(cols):
+            bit = F.shiftright(c.cast("bigint"), b).bitwiseAND(F.lit(1))
+            key = key.bitwiseOR(F.shiftleft(bit, b * dims + d))
+    return key
+
+
+def k_distances_approx(
+    df: DataFrame,
+    feats: Sequence[str],
+    k: int = 5,
+    rounds: int = 3,
+    chunk: int = 2048,
+    seed: int = 42,
+    id_col: str = "row_index",
+) -> DataFrame:
+    """Upper-bound estimates of the k-distance, linear in the data size.
+
+    Each round rotates and shifts the points at random, orders them along a
+    Z-order curve and cuts the order into range partitions of about
+    ``chunk`` points; the k-distance inside each partition is exact for its
+    members, so every estimate is a true distance to a k-th found point and
+    never below the exact value.  The smallest estimate over the rounds is
+    kept.  No pair of points crosses the network.
+    """
+    feats = list(feats)
+    pts, members = weighted_points(df, feats, id_col)
+    pts = pts.cache()
+    n = pts.count()
+    parts = max(1, -(-n // chunk))
+    rng = np.random.default_rng(seed)
+    bounds = pts.agg(*[F.min(f).alias(f"lo_{f}") for f in feats], *[F.max(f).alias(f"hi_{f}") for f in feats]).first()
+    span = max(float(bounds[f"hi_{f}"] - bounds[f"lo_{f}"]) for f in feats) or 1.0
+    estimates = None
+    schema = "_id bigint, est double"
+    for r in range(rounds):
+        rot, _ = np.linalg.qr(rng.normal(size=(len(feats), len(feats))))
+        shift = rng.uniform(0, span, len(feats))
+        proj = [
+            sum(F.col(f) * float(rot[i, j]) for i, f in enumerate(feats)) + float(shift[j]) for j in range(len(feats))
+        ]
+        scale = float(2**15 - 1) / (2.0 * span * np.sqrt(len(feats)) + 1e-12)
+        lo = -span * np.sqrt(len(feats))
+        q = [F.greatest(F.lit(0.0), F.least(F.lit(2.0**15 - 1), (p - lo) * scale)) for p in proj]
+        keyed = pts.withColumn("_z", _zorder_key(q)).repartitionByRange(parts, "_z", "_id")
+
+        def local(batches, feats=feats, k=k):
+            frames = [b for b in batches]
+            if not frames:
+                return
+            pdf = pd.concat(frames, ignore_index=True)
+            x = pdf[feats].to_numpy(dtype=np.float64)
+            w = pdf["w"].to_numpy(dtype=np.int64)
+            if w.sum() < k:
+                return
+            d = distances(x, x)
+            order = np.argsort(d, axis=1, kind="stable")
+            cum = np.cumsum(w[order], axis=1)
+            pos = np.argmax(cum >= k, axis=1)
+            est = d[np.arange(len(x)), order[np.arange(len(x)), pos]]
+            yield pd.DataFrame({"_id": pdf["_id"].to_numpy(dtype=np.int64), "est": est})
+
+        est = keyed.select("_id", *feats, "w").mapInPandas(local, schema)
+        estimates = est if estimates is None else estimates.unionByName(est)
+    best = estimates.groupBy("_id").agg(F.min("est").alias("k_distance"))
+    return members.join(best, on="_id", how="left").select(id_col, "k_distance")

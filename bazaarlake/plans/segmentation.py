@@ -171,6 +171,11 @@ SELECT row_index, CASE WHEN (SELECT count(*) FROM z) >= 5 THEN k_distance END AS
 """)
 
 
+def k_distances_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear-cost upper-bound estimates of the fifth-neighbour distances."""
+    return neighbors.k_distances_approx(_points(spark, tables_dir), Z, 5)
+
+
 def eps_from(points: DataFrame, q: float = 0.9) -> float | None:
     kd = neighbors.k_distances(points, Z, 5)
     return global_quantiles(kd, "k_distance", [q], ["eps"]).first().eps

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaarlake.operators.clustering import dbscan, kmeans, silhouette, silhouette_sampled
-from bazaarlake.operators.neighbors import k_distances, knn
+from bazaarlake.operators.neighbors import k_distances, k_distances_approx, knn
 
 LINE = [0.0, 1.0, 2.0, 3.0, 4.0, 10.0]
 
@@ -127,3 +127,15 @@ def test_kmeans_points_nearest_their_own_mean(spark):
     d = ((x[:, None, :] - means[None]) ** 2).sum(-1)
     assert set(lab) == {0, 1, 2}
     assert np.all(d[np.arange(len(x)), lab] <= d.min(1) + 1e-9)
+
+
+def test_k_distance_estimates_bound_the_exact_values(spark):
+    rng = np.random.default_rng(2)
+    x = np.round(np.vstack([rng.normal(0, 1, (300, 3)), rng.normal(5, 0.2, (200, 3))]), 2)
+    df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "row_index bigint, a double, b double, c double")
+    exact = {r.row_index: r.k_distance for r in k_distances(df, ["a", "b", "c"], 5).collect()}
+    approx = {r.row_index: r.k_distance for r in k_distances_approx(df, ["a", "b", "c"], 5, chunk=64).collect()}
+    e = np.array([exact[i] for i in range(len(x))])
+    a = np.array([approx[i] for i in range(len(x))])
+    assert np.all(a >= e - 1e-12)
+    assert np.mean(a <= 1.1 * e + 1e-12) >= 0.9

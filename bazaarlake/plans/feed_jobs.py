@@ -297,3 +297,38 @@ def scripted_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Script-driven star load of every delivered file; the appended fact rows."""
     root = new_run_dir(spark, "scripted_star")
     return run_scripted_star_load(spark, feed_files(spark, tables_dir), root).select(*STAR_FACT_COLUMNS)
+
+
+def dim_date_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date dimension covering every day from the first to the last export.
+
+    Days are UTC calendar days of ``extracted_at``; one row per day with
+    its key (yyyymmdd), year, quarter, month, day, ISO weekday and a
+    weekend flag.
+    """
+    feed = feed_files(spark, tables_dir)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("extracted_at") / 86400).cast("int"))
+    span = feed.agg(F.min(day).alias("lo"), F.max(day).alias("hi"))
+    days = span.select(F.explode(F.sequence("lo", "hi")).alias("date"))
+    d = F.col("date")
+    return days.select(
+        (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).alias("date_key"),
+        "date",
+        F.year(d).alias("year"),
+        F.quarter(d).alias("quarter"),
+        F.month(d).alias("month"),
+        F.dayofmonth(d).alias("day"),
+        ((F.dayofweek(d) + 5) % 7 + 1).alias("iso_weekday"),
+        F.dayofweek(d).isin(1, 7).alias("is_weekend"),
+    )
+
+
+DIM_DATE_BUILD_SQL = """
+WITH b AS (SELECT min(CAST(timezone('UTC', extracted_at) AS DATE)) AS lo,
+                  max(CAST(timezone('UTC', extracted_at) AS DATE)) AS hi FROM feed_files),
+d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM b)
+SELECT CAST(year(date) * 10000 + month(date) * 100 + day(date) AS INTEGER) AS date_key, date,
+  CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS quarter, CAST(month(date) AS INTEGER) AS month,
+  CAST(day(date) AS INTEGER) AS day, CAST(isodow(date) AS INTEGER) AS iso_weekday, dayofweek(date) IN (0, 6) AS is_weekend
+FROM d
+"""

@@ -472,3 +472,33 @@ FROM cleaned GROUP BY 1, 2
 def distinct_sellers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products and approximate distinct sellers per category."""
     return olap.distinct_sellers_approx(_cleaned(spark, tables_dir))
+
+
+def price_distribution_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price spread per category: products, min, quartiles, max and mean."""
+    from bazaarlake.operators.stats import exact_quantiles
+
+    clean = _cleaned(spark, tables_dir).withColumn("category_key", olap.category_key(F.col("category")))
+    p = F.col("price").cast("double")
+    agg = clean.groupBy("category_key").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.min(p).alias("min_price"),
+        F.max(p).alias("max_price"),
+        F.avg(p).alias("mean_price"),
+    )
+    q = exact_quantiles(
+        clean.select("category_key", p.alias("price")), ["category_key"], "price", [0.25, 0.5, 0.75],
+        ["p25_price", "median_price", "p75_price"],
+    )
+    return agg.join(q, on="category_key", how="left").select(
+        "category_key", "products", "min_price", "p25_price", "median_price", "p75_price", "max_price", "mean_price"
+    )
+
+
+PRICE_DISTRIBUTION_BY_CATEGORY_SQL = with_cleaned(f"""
+SELECT {CATEGORY_KEY} AS category_key, count(*) AS products, min(CAST(price AS DOUBLE)) AS min_price,
+  quantile_cont(CAST(price AS DOUBLE), 0.25) AS p25_price, quantile_cont(CAST(price AS DOUBLE), 0.5) AS median_price,
+  quantile_cont(CAST(price AS DOUBLE), 0.75) AS p75_price, max(CAST(price AS DOUBLE)) AS max_price,
+  avg(CAST(price AS DOUBLE)) AS mean_price
+FROM cleaned GROUP BY 1
+""")

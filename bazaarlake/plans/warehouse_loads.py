@@ -445,3 +445,28 @@ def dim_product_build(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(category.select("category_id", "category_name"), on="category_id", how="inner")
         .select("product_id", "source_product_id", "product_name", "brand_name", "category_name", "has_video")
     )
+
+
+def snowflake_fact_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discount amount and percentage of every snowflake fact row."""
+    fact = snowflake_incremental_load(spark, tables_dir)
+    orig = F.col("original_price")
+    cur = F.col("current_price")
+    return fact.select(
+        "source_product_id",
+        "original_price",
+        "current_price",
+        (orig - cur).alias("discount_amount"),
+        F.when(orig > 0, (F.lit(1.0) - cur.cast("double") / orig.cast("double")) * 100.0).alias("discount_pct"),
+    )
+
+
+SNOWFLAKE_FACT_DISCOUNTS_SQL = """
+SELECT id AS source_product_id, coalesce(original_price, 0) AS original_price, coalesce(price, 0) AS current_price,
+  coalesce(original_price, 0) - coalesce(price, 0) AS discount_amount,
+  CASE WHEN coalesce(original_price, 0) > 0
+       THEN (1 - CAST(coalesce(price, 0) AS DOUBLE) / CAST(original_price AS DOUBLE)) * 100 END AS discount_pct
+FROM listings
+WHERE id IS NOT NULL AND lower(rtrim(coalesce(fulfillment_type, 'dropship'), ' '))
+      IN ('dropship', 'platform_delivery', 'seller_delivery', 'unknown')
+"""

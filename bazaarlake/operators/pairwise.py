@@ -106,3 +106,68 @@ def _arrow_type(simple: str):
 
 def feature_matrix(block: dict, feats: Sequence[str]) -> np.ndarray:
     return np.column_stack([block[f].astype(np.float64) for f in feats]) if len(block["_id"]) else np.zeros((0, len(feats)))
+
+
+def _cell(feats: Sequence[str], side: float):
+    return F.array(*[F.floor(F.col(f) / F.lit(side)).cast("bigint") for f in feats])
+
+
+def _cell_blocks(df: DataFrame, cols: Sequence[str], block_size: int, salt: int) -> DataFrame:
+    """Points grouped by grid cell, a large cell split into sub-blocks of at
+    most about ``block_size`` points (so no group is unbounded)."""
+    sizes = df.groupBy("_cell").agg(F.count(F.lit(1)).alias("_n"))
+    nsub = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size))).cast("bigint")
+    sized = df.join(sizes.select("_cell", nsub.alias("_nsub")), on="_cell")
+    sub = F.pmod(F.xxhash64(F.lit(salt), F.col("_id")), F.col("_nsub"))
+    return sized.withColumn("_sub", sub).groupBy("_cell", "_sub", "_nsub").agg(
+        F.collect_list(F.struct(*cols)).alias("pts")
+    )
+
+
+def grid_pair_map(
+    query: DataFrame,
+    ref: DataFrame,
+    feats: Sequence[str],
+    radius: float,
+    query_cols: Sequence[str],
+    ref_cols: Sequence[str],
+    fn: Callable[[dict, dict], dict | None],
+    schema: str,
+    block_size: int = DEFAULT_BLOCK,
+) -> DataFrame:
+    """Like ``pair_map``, but a query block only meets the reference blocks
+    of its own and the adjacent grid cells (side ``radius``), which hold
+    every reference point within ``radius`` of it.  The work grows with the
+    number of points times the local density instead of with all pairs.
+    """
+    import itertools
+
+    feats = list(feats)
+    q = query.withColumn("_cell", _cell(feats, radius))
+    r = ref.withColumn("_cell", _cell(feats, radius))
+    qb = _cell_blocks(q, query_cols, block_size, 17).select(
+        F.col("_cell").alias("_qc"), F.col("_sub").alias("_qs"), F.col("pts").alias("q")
+    )
+    rb = _cell_blocks(r, ref_cols, block_size, 29)
+    offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product((-1, 0, 1), repeat=len(feats))])
+    near = qb.select(
+        "_qc", "_qs", "q",
+        F.explode(offsets).alias("_off"),
+    ).select("_qs", "q", F.zip_with("_qc", "_off", lambda a, b: a + b).alias("_cell"))
+    pairs = near.join(rb, on="_cell", how="inner")
+    slots = max(1, query.sparkSession.sparkContext.defaultParallelism)
+    pairs = pairs.repartition(4 * slots)
+    q_names, r_names = list(query_cols), list(ref_cols)
+    out_schema = pairs.sparkSession.createDataFrame([], schema).schema
+    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType.simpleString())) for f in out_schema.fields])
+
+    def run(batches):
+        for batch in batches:
+            qcol = batch.column("q")
+            rcol = batch.column("pts")
+            for i in range(batch.num_rows):
+                out = fn(_block_arrays(qcol[i], q_names), _block_arrays(rcol[i], r_names))
+                if out is not None and len(next(iter(out.values()))) > 0:
+                    yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+
+    return pairs.select("q", "pts").mapInArrow(run, out_schema)

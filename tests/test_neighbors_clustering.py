@@ -73,6 +73,13 @@ def test_dbscan_line_example(spark):
     assert got[5] == (-1, False)
 
 
+def test_dbscan_zero_radius_groups_identical_points(spark):
+    df = _line(spark, [1.0] * 5 + [2.0] * 4 + [3.0])
+    got = {r.row_index: (r.dbscan_cluster, r.is_core) for r in dbscan(df, ["x", "y"], 0.0, 5).collect()}
+    assert all(got[i] == (0, True) for i in range(5))
+    assert all(got[i] == (-1, False) for i in range(5, 10))
+
+
 def _brute_dbscan(x, eps, min_samples):
     n = len(x)
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))

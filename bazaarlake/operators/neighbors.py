@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaarlake.operators.pairwise import distances, feature_matrix, pair_map
+from bazaarlake.operators.pairwise import distances, feature_matrix, grid_pair_map, grid_side, pair_map
+from bazaarlake.sources.tables import ensure_checkpoint_dir
 
 
 def _topk_fn(feats: Sequence[str], k: int, payload: str | None):
@@ -91,19 +92,91 @@ def weighted_points(df: DataFrame, feats: Sequence[str], id_col: str = "row_inde
     return pts, members
 
 
-def k_distances(df: DataFrame, feats: Sequence[str], k: int = 5, id_col: str = "row_index") -> DataFrame:
+def _kth_from_candidates(cands: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("qid").orderBy("dist").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = cands.withColumn("cum", F.sum("w").over(w)).where(F.col("cum") >= k)
+    return reached.groupBy("qid").agg(F.min("dist").alias("k_distance"))
+
+
+def k_distances_blocked(df: DataFrame, feats: Sequence[str], k: int = 5, id_col: str = "row_index") -> DataFrame:
+    """``k_distances`` by comparing every block of points with every other
+    (quadratic; kept as the plain reference for small inputs)."""
+    feats = list(feats)
+    pts, members = weighted_points(df, feats, id_col)
+    cands = pair_map(pts, pts, ["_id", *feats], ["_id", *feats, "w"], _kdist_fn(feats, k), "qid bigint, dist double, w bigint")
+    kd = _kth_from_candidates(cands, k)
+    return members.join(kd, members["_id"] == kd["qid"], "left").select(id_col, "k_distance")
+
+
+def k_distances(
+    df: DataFrame,
+    feats: Sequence[str],
+    k: int = 5,
+    id_col: str = "row_index",
+    level_ratio: float = 4.0,
+    max_levels: int = 6,
+    blocked_below: int = 100_000,
+) -> DataFrame:
     """Distance from each row to its k-th nearest row, counting itself.
 
     Rows with equal vectors are the same point with a weight; the k-th
     distance is where the cumulative weight of the sorted neighbours reaches
     k.  NULL when there are fewer than k rows.  One row per input row.
+
+    Exact, without comparing all pairs: ``k_distances_approx`` gives each
+    point an upper bound r of its k-distance, so its k nearest points lie
+    within r.  Points are bucketed by the scale of r; a bucket is searched
+    on a grid whose cells are at least r wide, where the same and adjacent
+    cells hold every point within r.  Dense regions have small r and get
+    fine grids, so the work follows local density.  Below
+    ``blocked_below`` distinct points the all-blocks search is cheaper and
+    is used instead; both are exact.
     """
+    feats = list(feats)
     pts, members = weighted_points(df, feats, id_col)
     pts = pts.cache()
-    cands = pair_map(pts, pts, ["_id", *feats], ["_id", *feats, "w"], _kdist_fn(feats, k), "qid bigint, dist double, w bigint")
-    w = Window.partitionBy("qid").orderBy("dist").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reached = cands.withColumn("cum", F.sum("w").over(w)).where(F.col("cum") >= k)
-    kd = reached.groupBy("qid").agg(F.min("dist").alias("k_distance"))
+    stats = pts.agg(F.sum("w").alias("total"), F.count(F.lit(1)).alias("n")).first()
+    if (stats.total or 0) < k:
+        return members.select(id_col, F.lit(None).cast("double").alias("k_distance"))
+    if stats.n < blocked_below:
+        cands = pair_map(pts, pts, ["_id", *feats], ["_id", *feats, "w"], _kdist_fn(feats, k), "qid bigint, dist double, w bigint")
+        kd = _kth_from_candidates(cands, k)
+        return members.join(kd, members["_id"] == kd["qid"], "left").select(id_col, "k_distance")
+    ensure_checkpoint_dir(df.sparkSession)
+    bound = k_distances_approx(pts.withColumnRenamed("_id", "_pid_").drop("w"), feats, k, id_col="_pid_")
+    # ``pts`` rows are distinct vectors, so the bound of each is its own.
+    # A point without an estimate (its partition held fewer than k points)
+    # falls back to the bounding-box diagonal, which covers every point.
+    box = pts.agg(*[(F.max(f) - F.min(f)).alias(f) for f in feats]).first()
+    diagonal = float(np.sqrt(sum(float(box[f]) ** 2 for f in feats))) or 1.0
+    bounded = (
+        pts.join(bound.withColumnRenamed("_pid_", "_id"), on="_id")
+        .withColumn("_r", F.coalesce(F.col("k_distance"), F.lit(diagonal)))
+        .drop("k_distance")
+        .checkpoint(eager=True)
+    )
+    done = bounded.where(F.col("w") >= k).select(F.col("_id").alias("qid"), F.lit(0.0).alias("k_distance"))
+    todo = bounded.where(F.col("w") < k)
+    span = todo.agg(F.min("_r").alias("lo"), F.max("_r").alias("hi")).first()
+    results = [done]
+    if span.lo is not None:
+        # At most ``max_levels`` grids: the finest covers every radius up to
+        # ``base``, each next one is ``level_ratio`` times coarser.
+        base = max(float(span.lo), float(span.hi) / level_ratio ** (max_levels - 1), 1e-12)
+        level = F.greatest(F.lit(0), F.ceil(F.log(level_ratio, F.col("_r") / F.lit(base)))).cast("int")
+        todo = todo.withColumn("_lvl", level).cache()
+        for (lvl,) in todo.select("_lvl").distinct().orderBy("_lvl").collect():
+            radius = base * (level_ratio**lvl)
+            query = todo.where(F.col("_lvl") == lvl).select("_id", *feats)
+            side = grid_side(pts, feats, radius)
+            cands = grid_pair_map(
+                query, pts, feats, side, ["_id", *feats], ["_id", *feats, "w"],
+                _kdist_fn(feats, k), "qid bigint, dist double, w bigint",
+            )
+            results.append(_kth_from_candidates(cands, k).checkpoint(eager=True))
+    kd = results[0]
+    for extra in results[1:]:
+        kd = kd.unionByName(extra)
     return members.join(kd, members["_id"] == kd["qid"], "left").select(id_col, "k_distance")
 
 

@@ -171,3 +171,19 @@ def grid_pair_map(
                     yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
     return pairs.select("q", "pts").mapInArrow(run, out_schema)
+
+
+def grid_side(points: DataFrame, feats: Sequence[str], radius: float, target: int = 256, steps: int = 8) -> float:
+    """Cell side for a radius search: at least ``radius`` (so adjacent cells
+    hold every neighbour), doubled while cells average fewer than
+    ``target`` points.  One aggregation counts the cells at every size."""
+    sides = [radius * 2**j for j in range(steps)]
+    cells = [
+        F.count_distinct(F.array(*[F.floor(F.col(f) / F.lit(sd)) for f in feats])).alias(f"c{j}")
+        for j, sd in enumerate(sides)
+    ]
+    row = points.agg(F.count(F.lit(1)).alias("n"), *cells).first()
+    for j, sd in enumerate(sides):
+        if row.n / max(1, row[f"c{j}"]) >= target:
+            return sd
+    return sides[-1]

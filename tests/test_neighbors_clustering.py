@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaarlake.operators.clustering import dbscan, kmeans, silhouette, silhouette_sampled
-from bazaarlake.operators.neighbors import k_distances, k_distances_approx, knn
+from bazaarlake.operators.neighbors import k_distances, k_distances_approx, k_distances_blocked, knn
 
 LINE = [0.0, 1.0, 2.0, 3.0, 4.0, 10.0]
 
@@ -110,10 +110,11 @@ def test_dbscan_matches_brute_force(spark):
     x = np.vstack([rng.normal(0, 0.3, (40, 2)), rng.normal(3, 0.3, (40, 2)), rng.uniform(-3, 6, (15, 2))])
     x = np.round(x, 2)
     df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "row_index bigint, x double, y double")
-    got = {r.row_index: (r.dbscan_cluster, r.is_core) for r in dbscan(df, ["x", "y"], 0.4, 5).collect()}
     lab, core = _brute_dbscan(x, 0.4, 5)
-    assert [got[i][0] for i in range(len(x))] == list(lab)
-    assert [got[i][1] for i in range(len(x))] == list(core)
+    for blocked_below in (10**9, 0):
+        got = {r.row_index: (r.dbscan_cluster, r.is_core) for r in dbscan(df, ["x", "y"], 0.4, 5, blocked_below=blocked_below).collect()}
+        assert [got[i][0] for i in range(len(x))] == list(lab)
+        assert [got[i][1] for i in range(len(x))] == list(core)
 
 
 def test_knn_ties_go_to_lower_id(spark):
@@ -146,3 +147,14 @@ def test_k_distance_estimates_bound_the_exact_values(spark):
     a = np.array([approx[i] for i in range(len(x))])
     assert np.all(a >= e - 1e-12)
     assert np.mean(a <= 1.1 * e + 1e-12) >= 0.9
+
+
+def test_grid_k_distances_equal_the_blocked_search(spark):
+    rng = np.random.default_rng(9)
+    x = np.round(np.vstack([rng.normal(0, 0.05, (200, 2)), rng.normal(3, 1.0, (150, 2)), rng.uniform(-20, 20, (20, 2))]), 3)
+    x = np.vstack([x, x[:30]])
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "row_index bigint, x double, y double")
+    grid = sorted((r.row_index, r.k_distance) for r in k_distances(df, ["x", "y"], 5, blocked_below=0).collect())
+    plain = sorted((r.row_index, r.k_distance) for r in k_distances_blocked(df, ["x", "y"], 5).collect())
+    assert [g[0] for g in grid] == [p[0] for p in plain]
+    assert [g[1] for g in grid] == pytest.approx([p[1] for p in plain], abs=1e-12)

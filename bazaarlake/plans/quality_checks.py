@@ -26,6 +26,36 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.column_profile(listings(spark, tables_dir))
 
 
+def _profile_sql() -> str:
+    from bazaarlake.sources.schema import STAGING_COLUMNS
+
+    parts = []
+    for name, dtype in STAGING_COLUMNS:
+        kind = dtype.simpleString()
+        if kind.startswith(("bigint", "int", "decimal")):
+            x = f"CAST({name} AS DOUBLE)"
+            parts.append(
+                f"SELECT '{name}' AS column_name, count({name}) AS count, avg({x}) AS mean, stddev_samp({x}) AS std, "
+                f"min({x}) AS min, quantile_cont({x}, 0.25) AS p25, quantile_cont({x}, 0.5) AS p50, "
+                f"quantile_cont({x}, 0.75) AS p75, max({x}) AS max, NULL::BIGINT AS unique, NULL::VARCHAR AS top, "
+                f"NULL::BIGINT AS freq FROM listings"
+            )
+        else:
+            v = f"CAST({name} AS VARCHAR)" if kind != "boolean" else f"CASE WHEN {name} THEN 'true' WHEN NOT {name} THEN 'false' END"
+            parts.append(
+                f"SELECT '{name}' AS column_name, (SELECT count({name}) FROM listings) AS count, NULL::DOUBLE AS mean, "
+                f"NULL::DOUBLE AS std, NULL::DOUBLE AS min, NULL::DOUBLE AS p25, NULL::DOUBLE AS p50, NULL::DOUBLE AS p75, "
+                f"NULL::DOUBLE AS max, (SELECT count(DISTINCT {name}) FROM listings) AS unique, "
+                f"(SELECT v FROM (SELECT {v} AS v, count(*) AS n FROM listings WHERE {name} IS NOT NULL GROUP BY 1) "
+                f"ORDER BY n DESC, v LIMIT 1) AS top, "
+                f"(SELECT max(n) FROM (SELECT count(*) AS n FROM listings WHERE {name} IS NOT NULL GROUP BY {name})) AS freq"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = _profile_sql()
+
+
 def catalog_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct brands and distinct sellers of cleaned listings."""
     return quality.catalog_stats(cleaning.clean_listings(listings(spark, tables_dir)))

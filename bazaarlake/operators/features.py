@@ -142,7 +142,8 @@ def stratified_split(df: DataFrame, label: str, test_fraction: float = 0.2, seed
     keyed = df.withColumn("_k", split_key(seed))
     numbered = sequence_numbers(keyed, [label, "_k", "row_index"], "_seq", 1)
     firsts = numbered.groupBy(label).agg(F.min("_seq").alias("_first"))
-    ranked = numbered.join(F.broadcast(firsts), on=label).join(F.broadcast(quotas.select(label, "_quota")), on=label)
+    # One row per class in each; the planner broadcasts them by measured size.
+    ranked = numbered.join(firsts, on=label).join(quotas.select(label, "_quota"), on=label)
     return ranked.withColumn("is_test", (F.col("_seq") - F.col("_first")) < F.col("_quota")).drop(
         "_k", "_seq", "_first", "_quota"
     )

@@ -124,6 +124,7 @@ def feed_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     per = parts.groupBy("_pid").agg(F.max("_e").alias("_pmax"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per.select("_pid", F.max("_pmax").over(before).alias("_prev_max"))
+    # One row per partition: bounded by the partition count.
     joined = parts.join(F.broadcast(prefix), on="_pid", how="inner")
     latest_earlier = F.greatest(F.col("_local_max"), F.col("_prev_max"))
     delay = (_epoch_seconds(F.col("received_at")) - _epoch_seconds(F.col("extracted_at"))) / 3600.0

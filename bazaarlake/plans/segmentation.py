@@ -140,14 +140,22 @@ def silhouette_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustering.silhouette_sampled(_points(spark, tables_dir, ["price_segment"]), Z, "price_segment")
 
 
-def k_select(points: DataFrame, ks=K_RANGE):
-    """K-Means for every k with its exact silhouette; the best k (lowest on ties)."""
+def k_select(points: DataFrame, ks=K_RANGE, exact_below: int = 50_000):
+    """K-Means for every k with its silhouette; the best k (lowest on ties).
+
+    The silhouette is exact below ``exact_below`` rows, where the pairwise
+    form is affordable, and the seeded sampled estimate above it.
+    """
     results = []
     labellings = {}
+    exact = points.count() < exact_below
     for k in ks:
         labelled, _ = clustering.kmeans(points, Z, k)
         labelled = labelled.cache()
-        s = clustering.silhouette(labelled, Z, "cluster").first().silhouette
+        if exact:
+            s = clustering.silhouette(labelled, Z, "cluster").first().silhouette
+        else:
+            s = clustering.silhouette_sampled(labelled, Z, "cluster").first().silhouette
         results.append((k, s))
         labellings[k] = labelled
     best = max(results, key=lambda t: (t[1] if t[1] is not None else -2.0, -t[0]))[0]
@@ -220,13 +228,16 @@ def noise_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return noise_summary_of(points.select("row_index").join(labels, on="row_index"))
 
 
-def _method_row(rows: DataFrame, label: str, method: str, has_noise: bool) -> DataFrame:
+def _method_row(rows: DataFrame, label: str, method: str, has_noise: bool, exact_below: int = 50_000) -> DataFrame:
     spark = rows.sparkSession
     valid = rows.where(F.col(label) >= 0)
     sizes = valid.groupBy(label).count()
     stats = sizes.agg(F.count(F.lit(1)).alias("clusters"), F.max("count").alias("largest")).first()
     noise = rows.where(F.col(label) < 0).count() if has_noise else 0
-    sil = clustering.silhouette(valid, Z, label).first().silhouette
+    if valid.count() < exact_below:
+        sil = clustering.silhouette(valid, Z, label).first().silhouette
+    else:
+        sil = clustering.silhouette_sampled(valid, Z, label).first().silhouette
     return spark.createDataFrame(
         [(method, stats.clusters, stats.largest or 0, noise, sil)],
         "method string, clusters bigint, largest_cluster_rows bigint, noise_rows bigint, silhouette double",

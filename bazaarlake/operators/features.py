@@ -99,8 +99,9 @@ def supervised_features(clean: DataFrame) -> DataFrame:
 
 
 def split_key(seed: int) -> Column:
-    """A seeded pseudo-random order key that depends only on row_index."""
-    return F.xxhash64(F.lit(seed), F.col("row_index"))
+    """A seeded pseudo-random order key that depends only on row_index:
+    the hex MD5 of '<seed>:<row_index>', which any SQL engine reproduces."""
+    return F.md5(F.concat(F.lit(f"{seed}:"), F.col("row_index").cast("string")))
 
 
 def train_test_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:

@@ -222,3 +222,74 @@ def rating_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(n, s) for t, n, s, _, _ in rows if t == "Classification"], "model_name string, accuracy double"
     )
+
+
+# --- reference statements for the exact models ------------------------------
+
+def _knn_sql(split_cte: str, split_name: str, k: int, target: str, vote: bool) -> str:
+    from bazaarlake.operators.features import SUPERVISED_FEATURES
+    from bazaarlake.plans.segmentation import SUPERVISED_FEATURES_SQL
+    from bazaarlake.plans.sql_text import with_cleaned
+
+    feats = list(SUPERVISED_FEATURES)
+    body = SUPERVISED_FEATURES_SQL.split("WITH cleaned AS (", 1)[1]
+    sup_select = body[body.index("SELECT row_index,"):]
+    stats = ", ".join(f"avg({f}) AS m_{f}, stddev_pop({f}) AS s_{f}" for f in feats)
+    z = ", ".join(f"CASE WHEN s_{f} > 0 THEN ({f} - m_{f}) / s_{f} ELSE 0 END AS z_{f}" for f in feats)
+    dist = " + ".join(f"(a.z_{f} - b.z_{f}) * (a.z_{f} - b.z_{f})" for f in feats)
+    agg = (
+        "arg_max(t, (cnt, -rank_t)) AS prediction"
+        if vote
+        else "avg(t) AS prediction"
+    )
+    tail = f"""
+, sup AS ({sup_select.replace('FROM cleaned', f'FROM {split_name}').replace('SELECT row_index,', 'SELECT row_index, is_test, seq,', 1)})
+, st AS (SELECT {stats} FROM sup WHERE NOT is_test)
+, z AS (SELECT row_index, is_test, seq, {target} AS y, {z} FROM sup, st)
+, d AS (SELECT a.seq AS q, a.row_index, a.y AS actual, b.row_index AS rid, b.y AS t, sqrt({dist}) AS dist
+        FROM z a JOIN z b ON a.is_test AND NOT b.is_test)
+, top AS (SELECT *, row_number() OVER (PARTITION BY q ORDER BY dist, rid) AS rn FROM d)
+"""
+    if vote:
+        tail += f"""
+, votes AS (SELECT q, row_index, actual, t, count(*) AS cnt FROM top WHERE rn <= {k} GROUP BY q, row_index, actual, t)
+, voted AS (SELECT *, dense_rank() OVER (ORDER BY t) AS rank_t FROM votes)
+SELECT row_index, actual, {agg} FROM voted GROUP BY q, row_index, actual
+"""
+    else:
+        tail += f"SELECT row_index, any_value(actual) AS actual, {agg} FROM top WHERE rn <= {k} GROUP BY q, row_index\n"
+    return with_cleaned(split_cte + tail)
+
+
+def _regression_knn_sql() -> str:
+    from bazaarlake.plans.segmentation import _SPLIT_CTE
+
+    return _knn_sql(_SPLIT_CTE, "split", 5, "revenue", vote=False)
+
+
+def _classification_knn_sql() -> str:
+    from bazaarlake.plans.segmentation import _STRATIFIED_CTE
+
+    cte = _STRATIFIED_CTE.replace("SELECT ranked.*, rk <= quota AS is_test", "SELECT ranked.*, rk AS seq_in, rk <= quota AS is_test")
+    cte += ", strat2 AS (SELECT *, row_number() OVER (ORDER BY rating_class, seq_in) AS seq FROM strat)\n"
+    return _knn_sql(cte, "strat2", 7, "rating_class", vote=True)
+
+
+REVENUE_KNN_SQL = _regression_knn_sql()
+RATING_KNN_SQL = _classification_knn_sql()
+
+REGRESSION_METRICS_SQL = f"""
+WITH p AS ({REVENUE_KNN_SQL})
+SELECT count(*) AS test_rows,
+  CASE WHEN var_pop(actual) * count(*) > 0
+       THEN 1 - sum((actual - prediction) * (actual - prediction)) / (var_pop(actual) * count(*)) END AS r2,
+  sqrt(sum((actual - prediction) * (actual - prediction)) / count(*)) AS rmse
+FROM p
+"""
+
+CLASSIFICATION_ACCURACY_SQL = f"""
+WITH p AS ({RATING_KNN_SQL})
+SELECT count(*) AS test_rows, count(*) FILTER (WHERE actual = prediction) AS correct_rows,
+  CAST(count(*) FILTER (WHERE actual = prediction) AS DOUBLE) / count(*) AS accuracy
+FROM p
+"""

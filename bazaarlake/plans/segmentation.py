@@ -291,3 +291,28 @@ def cluster_value_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = os.path.join(new_run_dir(spark, "cluster_value"), "cluster_value_csv")
     write_csv(value, path)
     return value
+
+
+# The seeded splits in SQL: rows ordered by md5('42:' || row_index).
+_SPLIT_CTE = """
+, ordered AS (SELECT *, row_number() OVER (ORDER BY md5('42:' || CAST(row_index AS VARCHAR)), row_index) AS seq,
+                     count(*) OVER () AS n FROM cleaned)
+, split AS (SELECT *, seq <= ceil(0.2 * n) AS is_test FROM ordered)
+"""
+
+TRAIN_TEST_SPLIT_SQL = with_cleaned(_SPLIT_CTE + "SELECT row_index, is_test FROM split")
+
+_STRATIFIED_CTE = f"""
+, rc AS (SELECT *, {RATING_CLASS} AS rating_class FROM cleaned)
+, counts AS (SELECT rating_class, count(*) AS n FROM rc GROUP BY 1)
+, tot AS (SELECT sum(n) AS total, ceil(0.2 * sum(n)) AS target FROM counts)
+, shares AS (SELECT rating_class, n, n * target / total AS share, floor(n * target / total) AS base, target FROM counts, tot)
+, extra AS (SELECT *, row_number() OVER (ORDER BY share - base DESC, rating_class) AS r,
+                  target - sum(base) OVER () AS leftover FROM shares)
+, quotas AS (SELECT rating_class, least(base + CASE WHEN r <= leftover THEN 1 ELSE 0 END, n) AS quota FROM extra)
+, ranked AS (SELECT rc.*, row_number() OVER (PARTITION BY rating_class
+             ORDER BY md5('42:' || CAST(row_index AS VARCHAR)), row_index) AS rk FROM rc)
+, strat AS (SELECT ranked.*, rk <= quota AS is_test FROM ranked JOIN quotas USING (rating_class))
+"""
+
+STRATIFIED_SPLIT_SQL = with_cleaned(_STRATIFIED_CTE + "SELECT row_index, rating_class, is_test FROM strat")

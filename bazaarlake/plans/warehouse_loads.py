@@ -470,3 +470,74 @@ FROM listings
 WHERE id IS NOT NULL AND lower(rtrim(coalesce(fulfillment_type, 'dropship'), ' '))
       IN ('dropship', 'platform_delivery', 'seller_delivery', 'unknown')
 """
+
+
+def _members_sql(col: str, default: str) -> str:
+    name = defaulted(col, default)
+    return f"""
+SELECT {folded(name)} AS k, min(row_index) AS first_row_index, arg_min({name}, row_index) AS name,
+       count(*) AS member_rows
+FROM listings GROUP BY 1
+"""
+
+
+_BRAND_TYPE_SQL = """CASE WHEN upper(trim(name, ' ')) = 'OEM' THEN 'OEM'
+  WHEN upper(trim(name, ' ')) IN ('NO BRAND', 'UNKNOWN', '') THEN 'Generic' ELSE 'Branded' END"""
+
+DIM_BRAND_BUILD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY first_row_index) AS BIGINT) AS brand_id, name AS brand_name,
+  {_BRAND_TYPE_SQL} AS brand_type
+FROM ({_members_sql('brand', 'Unknown')})
+"""
+
+DIM_SELLER_BUILD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY first_row_index) AS BIGINT) AS seller_id, name AS seller_name, member_rows
+FROM ({_members_sql('current_seller', 'Unknown Seller')})
+"""
+
+DIM_CATEGORY_BUILD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY first_row_index) AS BIGINT) AS category_id, name AS category_name, member_rows
+FROM ({_members_sql('category', 'Uncategorized')})
+"""
+
+STAR_WAREHOUSE_LOAD_SQL = f"""
+WITH b AS ({_members_sql('brand', 'Unknown')}), s AS ({_members_sql('current_seller', 'Unknown Seller')})
+SELECT l.id AS product_id, b.name AS brand_name, s.name AS seller_name,
+  CASE WHEN lower(rtrim(l.fulfillment_type, ' ')) IN ('dropship', 'platform_delivery', 'seller_delivery')
+       THEN lower(rtrim(l.fulfillment_type, ' ')) ELSE 'unknown' END AS fulfillment_type,
+  coalesce(l.price, 0) AS price, coalesce(l.quantity_sold, 0) AS quantity_sold,
+  coalesce(l.rating_average, 0) AS rating_average, coalesce(l.review_count, 0) AS review_count
+FROM listings l
+JOIN b ON b.k = {folded(defaulted('l.brand', 'Unknown'))}
+JOIN s ON s.k = {folded(defaulted('l.current_seller', 'Unknown Seller'))}
+WHERE l.id IS NOT NULL
+"""
+
+INSERT_NEW_BRANDS_SQL = f"""
+WITH batch AS ({_members_sql('brand', 'Unknown')}),
+unseen AS (SELECT * FROM batch WHERE k NOT IN (SELECT {folded('brand_name')} FROM brand_members)),
+top AS (SELECT max(brand_id) AS m FROM brand_members)
+SELECT brand_id, brand_name, brand_type, false AS is_new FROM brand_members
+UNION ALL
+SELECT CAST(m + row_number() OVER (ORDER BY first_row_index) AS BIGINT), name, {_BRAND_TYPE_SQL}, true
+FROM unseen, top
+"""
+
+SNOWFLAKE_LOAD_RERUN_SQL = f"""
+WITH unseen AS (
+  SELECT 'brand' AS table_role, count(*) AS n FROM ({_members_sql('brand', 'Unknown')})
+    WHERE k NOT IN (SELECT {folded('brand_name')} FROM brand_members)
+  UNION ALL SELECT 'seller', count(*) FROM ({_members_sql('current_seller', 'Unknown Seller')})
+    WHERE k NOT IN (SELECT {folded('seller_name')} FROM seller_members)
+  UNION ALL SELECT 'category', count(*) FROM ({_members_sql('category', 'Uncategorized')})
+    WHERE k NOT IN (SELECT {folded('category_name')} FROM category_members)
+  UNION ALL SELECT 'product', count(DISTINCT id) FROM listings
+    WHERE id IS NOT NULL AND id NOT IN (SELECT source_product_id FROM product_members)),
+before AS (
+  SELECT 'brand' AS table_role, count(*) AS rows_before FROM brand_members
+  UNION ALL SELECT 'seller', count(*) FROM seller_members
+  UNION ALL SELECT 'category', count(*) FROM category_members
+  UNION ALL SELECT 'product', count(*) FROM product_members)
+SELECT table_role, rows_before, rows_before + n AS rows_after_first, rows_before + n AS rows_after_second
+FROM before JOIN unseen USING (table_role)
+"""

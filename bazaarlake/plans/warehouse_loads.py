@@ -541,3 +541,47 @@ before AS (
 SELECT table_role, rows_before, rows_before + n AS rows_after_first, rows_before + n AS rows_after_second
 FROM before JOIN unseen USING (table_role)
 """
+
+
+def _completed_members_sql(table: str, id_col: str, name_col: str, col: str, default: str) -> str:
+    """Existing members plus the batch's unseen names, as (k, name)."""
+    return f"""
+SELECT {folded(name_col)} AS k, {name_col} AS name FROM {table}
+UNION ALL
+SELECT k, name FROM ({_members_sql(col, default)}) WHERE k NOT IN (SELECT {folded(name_col)} FROM {table})
+"""
+
+
+DIM_PRODUCT_BUILD_SQL = f"""
+WITH firsts AS (SELECT id, arg_min(row_index, row_index) AS row_index, arg_min_null(name, row_index) AS name,
+                       arg_min_null(brand, row_index) AS brand, arg_min_null(category, row_index) AS category,
+                       arg_min_null(has_video, row_index) AS has_video
+                FROM listings WHERE id IS NOT NULL GROUP BY id),
+unseen AS (SELECT * FROM firsts WHERE id NOT IN (SELECT source_product_id FROM product_members)),
+b AS ({_completed_members_sql('brand_members', 'brand_id', 'brand_name', 'brand', 'Unknown')}),
+c AS ({_completed_members_sql('category_members', 'category_id', 'category_name', 'category', 'Uncategorized')}),
+top AS (SELECT max(product_id) AS m FROM product_members)
+SELECT CAST(m + row_number() OVER (ORDER BY u.row_index, u.id) AS BIGINT) AS product_id, u.id AS source_product_id,
+  substring({defaulted('u.name', 'Unnamed Product')}, 1, 500) AS product_name, b.name AS brand_name,
+  c.name AS category_name, coalesce(u.has_video, false) AS has_video
+FROM unseen u, top
+JOIN b ON b.k = {folded(defaulted('u.brand', 'Unknown'))}
+JOIN c ON c.k = {folded(defaulted('u.category', 'Uncategorized'))}
+"""
+
+SNOWFLAKE_INCREMENTAL_LOAD_SQL = f"""
+WITH b AS ({_completed_members_sql('brand_members', 'brand_id', 'brand_name', 'brand', 'Unknown')}),
+s AS ({_completed_members_sql('seller_members', 'seller_id', 'seller_name', 'current_seller', 'Unknown Seller')}),
+c AS ({_completed_members_sql('category_members', 'category_id', 'category_name', 'category', 'Uncategorized')})
+SELECT l.id AS source_product_id, b.name AS brand_name, s.name AS seller_name, c.name AS category_name,
+  lower(rtrim(coalesce(l.fulfillment_type, 'dropship'), ' ')) AS fulfillment_type,
+  coalesce(l.original_price, 0) AS original_price, coalesce(l.price, 0) AS current_price,
+  coalesce(l.quantity_sold, 0) AS quantity_sold, coalesce(l.review_count, 0) AS review_count,
+  coalesce(l.rating_average, 0) AS rating_average, coalesce(l.favourite_count, 0) AS favourite_count
+FROM listings l
+JOIN b ON b.k = {folded(defaulted('l.brand', 'Unknown'))}
+JOIN s ON s.k = {folded(defaulted('l.current_seller', 'Unknown Seller'))}
+JOIN c ON c.k = {folded(defaulted('l.category', 'Uncategorized'))}
+WHERE l.id IS NOT NULL AND lower(rtrim(coalesce(l.fulfillment_type, 'dropship'), ' '))
+      IN ('dropship', 'platform_delivery', 'seller_delivery', 'unknown')
+"""

@@ -3,7 +3,6 @@ brute-force NumPy on small inputs."""
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from bazaarlake.operators.clustering import dbscan, kmeans, silhouette, silhouette_sampled
 from bazaarlake.operators.neighbors import k_distances, k_distances_approx, k_distances_blocked, knn

@@ -1,8 +1,9 @@
 """Revenue regressors and rating-class classifiers.
 
-Tree ensembles, least squares and the classifier network are MLlib
-estimators; the regression network and the kernel machines (approximated
-with random Fourier features) use the data-parallel trainer; k-NN is an
+Tree ensembles and least squares are MLlib estimators; the networks and
+the kernel machines (approximated with random Fourier features) use the
+data-parallel trainer, which makes a few passes over the data instead of
+one Spark job per optimiser step; k-NN is an
 exact blocked neighbour join.  Every model function takes the training and
 test rows (``row_index``, the eight features and the target) and returns one
 row per test row: row_index, actual, prediction.
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
@@ -87,13 +88,14 @@ def _predict_udf(fn, params):
     return predict
 
 
-def mlp_regress(train: DataFrame, test: DataFrame, target: str = "revenue", hidden=(100, 50), rounds: int = 40):
-    """Feed-forward ReLU network on z-scored features and target."""
+def mlp_regress(train: DataFrame, test: DataFrame, target: str = "revenue", hidden=(100, 50), rounds: int = 20):
+    """Feed-forward ReLU network on z-scored features and target
+    (20 rounds of 10 local epochs on the data-parallel trainer)."""
     tr, te = _scaled(train, test)
     mean, std = _target_scale(train, target)
     tr = tr.withColumn("_y", (F.col(target) - mean) / std)
     init = training.mlp_init([len(FEATS), *hidden, 1], SEED)
-    params = training.fit_data_parallel(tr, FEATS, ["_y"], init, training.mlp_squared_loss, rounds=rounds)
+    params = training.fit_data_parallel(tr, FEATS, ["_y"], init, training.mlp_squared_loss, rounds=rounds, local_epochs=10)
 
     def fwd(p, x):
         return training.mlp_forward(p, x)[0][:, 0] * std + mean
@@ -170,13 +172,23 @@ def rf_classify(train: DataFrame, test: DataFrame, label: str = "rating_class"):
     return _class_out(model.transform(_assemble(test)), label), model
 
 
-def mlp_classify(train: DataFrame, test: DataFrame, label: str = "rating_class", hidden=(50, 25)):
-    """Feed-forward network classifier on z-scored features (MLlib, L-BFGS)."""
+def mlp_classify(train: DataFrame, test: DataFrame, label: str = "rating_class", hidden=(50, 25), rounds: int = 20):
+    """Feed-forward ReLU network with a softmax output on z-scored features,
+    trained by the data-parallel trainer (20 rounds of 10 local epochs)."""
     tr, te = _scaled(train, test)
-    model = MultilayerPerceptronClassifier(
-        labelCol="_label", layers=[len(FEATS), *hidden, len(CLASSES)], maxIter=1000, seed=SEED
-    ).fit(_assemble(_indexed(tr, label)))
-    return _class_out(model.transform(_assemble(te)), label), model
+    onehot = [(F.col(label) == c).cast("double").alias(f"_y{i}") for i, c in enumerate(CLASSES)]
+    tr = tr.select("*", *onehot)
+    init = training.mlp_init([len(FEATS), *hidden, len(CLASSES)], SEED)
+    params = training.fit_data_parallel(
+        tr, FEATS, [f"_y{i}" for i in range(len(CLASSES))], init, training.mlp_softmax_loss,
+        rounds=rounds, local_epochs=10,
+    )
+
+    def fwd(p, x):
+        return np.argmax(training.mlp_forward(p, x)[0], axis=1).astype(np.float64)
+
+    pred = te.withColumn("prediction", _predict_udf(fwd, params)(*[F.col(c) for c in FEATS]))
+    return _class_out(pred, label), params
 
 
 def svm_classify(

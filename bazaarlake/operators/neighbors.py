@@ -48,20 +48,112 @@ def knn(
     k: int,
     payload: str | None = None,
     payload_type: str = "double",
+    blocked_below: int = 100_000,
+    grid_dims: int = 3,
 ) -> DataFrame:
     """The k nearest reference rows of every query row.
 
     ``query`` and ``ref`` carry ``_id`` and the feature columns; ``ref`` may
     carry a ``payload`` column (a target).  Ties in distance go to the lower
     reference id.  Returns (qid, rank, rid, dist[, payload]).
+
+    Small reference sets compare every block with every block.  Larger ones
+    first bound each query's k-th distance from Z-order partitions, then
+    search a grid over the ``grid_dims`` widest features: projecting onto
+    fewer features never lengthens a distance, so every reference within
+    the bound lies in the same or an adjacent projected cell, and the result
+    stays exact.
     """
+    feats = list(feats)
     ref_cols = ["_id", *feats] + ([payload] if payload else [])
     schema = "qid bigint, rid bigint, dist double" + (f", payload {payload_type}" if payload else "")
-    cands = pair_map(query, ref, ["_id", *feats], ref_cols, _topk_fn(feats, k, payload), schema)
+    fn = _topk_fn(feats, k, payload)
+    if ref.count() < blocked_below:
+        cands = pair_map(query, ref, ["_id", *feats], ref_cols, fn, schema)
+    else:
+        cands = _knn_grid(query, ref, feats, k, ref_cols, fn, schema, grid_dims)
     w = Window.partitionBy("qid").orderBy("dist", "rid")
     return cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def _knn_bound(query: DataFrame, ref: DataFrame, feats: Sequence[str], k: int, chunk: int = 2048, seed: int = 42) -> DataFrame:
+    """(_id, _r): an upper bound of each query row's k-th reference distance,
+    from exact search inside Z-order range partitions of query and
+    reference rows together; NULL where a partition held fewer than k
+    references."""
+    feats = list(feats)
+    both = query.select("_id", *feats, F.lit(True).alias("_is_q")).unionByName(
+        ref.select("_id", *feats, F.lit(False).alias("_is_q"))
+    )
+    n = both.count()
+    parts = max(1, -(-n // chunk))
+    rng = np.random.default_rng(seed)
+    rot, _ = np.linalg.qr(rng.normal(size=(len(feats), len(feats))))
+    proj = [sum(F.col(f) * float(rot[i, j]) for i, f in enumerate(feats)) for j in range(len(feats))]
+    projected = both.select("_id", *feats, "_is_q", *[p.alias(f"_p{j}") for j, p in enumerate(proj)])
+    ext = projected.agg(*[F.min(f"_p{j}").alias(f"lo{j}") for j in range(len(feats))],
+                        *[F.max(f"_p{j}").alias(f"hi{j}") for j in range(len(feats))]).first()
+    bits = max(1, min(15, 60 // len(feats)))
+    top = float(2**bits - 1)
+    q = [
+        (F.col(f"_p{j}") - float(ext[f"lo{j}"])) * (top / (float(ext[f"hi{j}"] - ext[f"lo{j}"]) or 1.0))
+        for j in range(len(feats))
+    ]
+    keyed = projected.withColumn("_z", _zorder_key(q, bits)).repartitionByRange(parts, "_z", "_id")
+
+    def local(batches, feats=feats, k=k):
+        frames = [b for b in batches]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        is_q = pdf["_is_q"].to_numpy(dtype=bool)
+        if not is_q.any():
+            return
+        x = pdf[feats].to_numpy(dtype=np.float64)
+        qx, rx = x[is_q], x[~is_q]
+        ids = pdf["_id"].to_numpy(dtype=np.int64)[is_q]
+        if len(rx) < k:
+            yield pd.DataFrame({"_id": ids, "_r": np.full(len(ids), np.nan)})
+            return
+        d = distances(qx, rx)
+        yield pd.DataFrame({"_id": ids, "_r": np.partition(d, k - 1, axis=1)[:, k - 1]})
+
+    return keyed.select("_id", *feats, "_is_q").mapInPandas(local, "_id bigint, _r double")
+
+
+def _knn_grid(query, ref, feats, k, ref_cols, fn, schema, grid_dims, level_ratio: float = 4.0, max_levels: int = 6):
+    spark = query.sparkSession
+    ensure_checkpoint_dir(spark)
+    spread = ref.agg(*[F.stddev_pop(f).alias(f) for f in feats]).first()
+    cell_feats = sorted(feats, key=lambda f: -(spread[f] or 0.0))[:grid_dims]
+    box = ref.agg(*[(F.max(f) - F.min(f)).alias(f) for f in feats]).first()
+    diagonal = float(np.sqrt(sum(float(box[f] or 0.0) ** 2 for f in feats))) or 1.0
+    bound = _knn_bound(query, ref, feats, k)
+    # Query ids are unique; bounds missing (too few references nearby)
+    # fall back to a radius that covers every reference.
+    todo = (
+        query.join(bound, on="_id", how="left")
+        .withColumn("_r", F.coalesce(F.col("_r"), F.lit(diagonal * 2)))
+        .checkpoint(eager=True)
+    )
+    span = todo.agg(F.min("_r").alias("lo"), F.max("_r").alias("hi")).first()
+    base = max(float(span.lo), float(span.hi) / level_ratio ** (max_levels - 1), 1e-12)
+    level = F.greatest(F.lit(0), F.ceil(F.log(level_ratio, F.col("_r") / F.lit(base)))).cast("int")
+    todo = todo.withColumn("_lvl", level).checkpoint(eager=True)
+    parts = []
+    for (lvl,) in todo.select("_lvl").distinct().orderBy("_lvl").collect():
+        radius = base * (level_ratio**lvl)
+        side = grid_side(ref, cell_feats, radius)
+        sel = todo.where(F.col("_lvl") == lvl).select("_id", *feats)
+        # Cells from the widest features only; the kernel measures all of them.
+        found = grid_pair_map(sel, ref, cell_feats, side, ["_id", *feats], ref_cols, fn, schema)
+        parts.append(found.checkpoint(eager=True))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _kdist_fn(feats: Sequence[str], k: int):
     feats = list(feats)
 

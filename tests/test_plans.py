@@ -41,3 +41,25 @@ def test_cleaning_filters_reach_the_scan(spark, sf_small):
         assert pushed in plan, plan
     scan = plan[plan.index("ReadSchema"):]
     assert "description" not in scan.split("\n")[0]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.brand_fulfillment_revenue_pivot,
+        reports.top_brand_rows,
+        reports.price_categories,
+        quality_checks.catalog_stats,
+    ],
+)
+def test_no_cartesian_or_nested_loop_joins(spark, sf_small, job):
+    plan = _plan(job(spark, sf_small))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, plan
+
+
+def test_star_fact_joins_are_equi_joins(spark, sf_small):
+    from bazaarlake.plans import warehouse_loads
+
+    plan = _plan(warehouse_loads.star_fact_build(spark, sf_small))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan

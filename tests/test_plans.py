@@ -31,6 +31,8 @@ def test_report_plans_stay_in_the_jvm(spark, sf_small, job):
 
 
 def test_cleaning_filters_reach_the_scan(spark, sf_small):
+    # Plans must read the files, not a cache left by another test.
+    spark.catalog.clearCache()
     # Print the scan's metadata in full instead of cutting it at 100 characters.
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     try:

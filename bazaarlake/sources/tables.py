@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,32 +20,27 @@ def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """A folder on storage every executor sees.
+    """A folder on storage every executor sees: the session's ``spark.checkpoint.dir``.
 
-    Uses the session's checkpoint folder (``spark.checkpoint.dir``) when the
-    cluster names one, else the warehouse folder.  Both are cluster-wide
-    settings, never a machine-local temporary folder.
+    In local mode, where one machine does all the work, the warehouse folder
+    serves where that is unset. A cluster must name the folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root
+    if root:
+        return root
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a shared folder to write to.
 
-    The session's own checkpoint folder is kept when set; otherwise one is
-    made under the warehouse folder.
+    The session's own checkpoint folder is kept when set.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    path = os.path.join(shared_root(spark), "_checkpoints")
-    sc.setCheckpointDir(path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(shared_root(spark), "_checkpoints"))
     return sc.getCheckpointDir()
 
 

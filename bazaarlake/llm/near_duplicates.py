@@ -14,11 +14,13 @@ after that is compared in full. Every link is confirmed on the whole sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from bazaarlake.llm.textbytes import LOWER_ASCII, NON_SPACE, RangeHasher, mix, shingles, slices, words
 from bazaarlake.operators.graph import connected_components
@@ -28,11 +30,30 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 
 COORDINATES = 32
-LOAD_BITS = 20
+LOAD_BITS = 18
+
+# Up to so many documents are picked out where the texts are read, about 20 MB
+# of ids and keys; for more, texts and ids are shuffled.
+PICKED_IN_PLACE = 300_000
+
+# Rows sent to a Python worker at once; a row may hold two whole shingle sets.
+BATCH_ROWS = 1000
 
 SKETCH = "set_key binary, n_shingles int, signature binary"
 
 
+@contextmanager
+def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs started within send at most ``rows`` rows to a Python worker at once."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(rows, int(before)) if int(before) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def required_matches(percent: int) -> int:
     """Equal coordinates that a pair at the similarity threshold falls short of once in 100,000 times or less."""
     share, missed, chance = percent / 100, 0.0, (1 - percent / 100) ** COORDINATES
@@ -120,14 +141,14 @@ def postings(load: np.ndarray, posted: int):
     return rarest
 
 
-@F.arrow_udf("int")
+@F.arrow_udf(IntegerType())
 def equal_coordinates(left: pa.Array, right: pa.Array) -> pa.Array:
     """In how many coordinates two signatures agree."""
     a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint32).reshape(-1, COORDINATES) for x in (left, right))
     return pa.array((a == b).sum(1).astype(np.int32))
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(LongType())
 def shared_shingles(left: pa.Array, right: pa.Array) -> pa.Array:
     """Size of the intersection of two sorted sets."""
     sizes = []
@@ -144,11 +165,19 @@ def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, per
     def whole(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = RangeHasher(23)
         for column in columns:
-            own = list(shingle_sets(hasher, column, size))
-            yield pa.StructArray.from_arrays([pa.array(list(map(_set_key, own)), pa.binary()), pa.array([s.tobytes() for s in own], pa.binary())], ["set_key", "shingles"])
+            keys, ends, packed = [], [0], bytearray()
+            for own in shingle_sets(hasher, column, size):
+                keys.append(_set_key(own))
+                packed += own.tobytes()
+                ends.append(len(packed))
+            # Each set is written once, into the buffer that is handed over.
+            buffers = [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(packed)]
+            yield pa.StructArray.from_arrays([pa.array(keys, pa.binary()), pa.Array.from_buffers(pa.binary(), len(keys), buffers)], ["set_key", "shingles"])
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    readers = sets.join(needed, "set_key").select("set_key", "doc_id")
+    readers = sets.join(needed, "set_key").select("set_key", "doc_id").checkpoint()
+    if readers.count() <= PICKED_IN_PLACE:
+        readers = F.broadcast(readers)
     texts = docs.join(readers, "doc_id").select(F.col("set_key").alias("wanted"), whole("text").alias("own"))
     full = texts.where("own.set_key = wanted").select("own.*").dropDuplicates(["set_key"])
     left, right = (full.select(F.col("set_key").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
@@ -169,6 +198,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     compared with equal sets, and is kept if there is none.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    with arrow_batches(docs.sparkSession, BATCH_ROWS):
+        return _groups(docs, size, percent)
+
+
+def _groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     prints = docs.select("doc_id", sketches(size)("text").alias("s")).select("doc_id", "s.*").checkpoint()
 

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from bazaarlake.operators.graph import connected_components
 from bazaarlake.sources.tables import ensure_checkpoint_dir, read_table
@@ -60,7 +61,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.stack(rows) if rows else np.zeros((0, 1))
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def unit_vector(column: pa.Array) -> pa.Array:
     """The vector at length 1, as packed doubles; NULL if it is NULL, empty, zero or not finite throughout."""
     out = []

@@ -123,11 +123,12 @@ def class_quotas(df: DataFrame, label: str, test_fraction: float = 0.2) -> DataF
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     # One row per class: these windows hold a handful of rows.
     total = F.sum("_n").over(Window.partitionBy())
-    target = F.ceil(total * F.lit(test_fraction))
-    share = F.col("_n") * target / total
-    q = counts.select(label, "_n", F.floor(share).alias("_base"), (share - F.floor(share)).alias("_frac"), target.alias("_target"))
+    q = counts.select(label, "_n", total.alias("_total"), F.ceil(total * F.lit(test_fraction)).alias("_target"))
+    # Whole-number remainders, so that equal shares tie exactly.
+    remainder = (F.col("_n") * F.col("_target")) % F.col("_total")
+    q = q.select(label, "_n", "_target", remainder.alias("_rest"), F.expr("(_n * _target) div _total").alias("_base"))
     left = F.col("_target") - F.sum("_base").over(Window.partitionBy())
-    order = Window.orderBy(F.desc("_frac"), F.asc(label))
+    order = Window.orderBy(F.desc("_rest"), F.asc(label))
     q = q.withColumn("_extra", (F.row_number().over(order) <= left).cast("long"))
     return q.select(label, "_n", F.least(F.col("_base") + F.col("_extra"), F.col("_n")).alias("_quota"))
 

@@ -111,11 +111,14 @@ def fulfillment_dimension(spark: SparkSession) -> DataFrame:
     ).withColumn("created_date", F.current_timestamp())
 
 
-def star_fact(staging: DataFrame, brand: DataFrame, seller: DataFrame, fulfillment: DataFrame) -> DataFrame:
+def star_fact(
+    staging: DataFrame, brand: DataFrame, seller: DataFrame, fulfillment: DataFrame, first_id: int = 0
+) -> DataFrame:
     """Star fact rows: one per staging row with an id, measures zero-filled.
 
-    ``fact_id`` is unique and stable for one write; it comes from the row's
-    position in its input split, so no global sort is needed.
+    ``fact_id`` comes from the row's position in its input split, so no global
+    sort is needed.  It starts at ``first_id``: an append passes a number
+    above those already written.
     """
     rows = staging.where(F.col("id").isNotNull()).withColumn(
         "_ftype", conform_fulfillment(F.col("fulfillment_type"))
@@ -126,7 +129,7 @@ def star_fact(staging: DataFrame, brand: DataFrame, seller: DataFrame, fulfillme
     ful = F.broadcast(fulfillment.select(F.col("fulfillment_type").alias("_ftype"), "fulfillment_id"))
     rows = rows.join(ful, on="_ftype", how="inner")
     return rows.select(
-        F.monotonically_increasing_id().alias("fact_id"),
+        (F.monotonically_increasing_id() + first_id).alias("fact_id"),
         F.col("id").alias("product_id"),
         "brand_id",
         "seller_id",

@@ -179,7 +179,8 @@ def merge_latest_by_id(base: DataFrame, records: DataFrame) -> DataFrame:
     A delivered record beats the base row; among records the latest
     extraction wins, then the higher record number, then the lower file id.
     The base version of an id is its row with the highest row_index.  The
-    result does not depend on the order or repetition of deliveries.
+    result does not depend on the order or repetition of deliveries.  It keeps
+    extracted_at and record_number, by which later deliveries are ranked.
     """
     cols = list(UPSERT_COLUMNS)
     b = base.where(F.col("id").isNotNull()).select(
@@ -207,7 +208,8 @@ def merge_latest_by_id(base: DataFrame, records: DataFrame) -> DataFrame:
         ).alias("rank"),
     )
     both = b.unionByName(r)
-    win = F.max_by(F.struct("source", "file_id", *cols), F.col("rank"))
+    ranking = (F.col("rank.ts").alias("extracted_at"), F.col("rank.seq").alias("record_number"))
+    win = F.max_by(F.struct("source", "file_id", *cols, *ranking), F.col("rank"))
     return both.groupBy("id").agg(win.alias("w")).select("id", "w.*")
 
 
@@ -215,7 +217,7 @@ def listing_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing state with each id's latest record; the state table is rewritten."""
     state = merge_latest_by_id(listings(spark, tables_dir), good_feed_records(spark, tables_dir))
     wh = Warehouse(spark, new_run_dir(spark, "listing_state"))
-    return wh.overwrite("listing_state", state)
+    return wh.overwrite("listing_state", state).select("id", "source", "file_id", *UPSERT_COLUMNS)
 
 
 LISTING_UPSERT_BY_ID_SQL = GOOD_RECORDS_SQL + """
@@ -283,8 +285,11 @@ def run_scripted_star_load(spark: SparkSession, feed: DataFrame, root: str) -> D
     ful = wh.read("dim_fulfillment") if wh.exists("dim_fulfillment") else wh.overwrite(
         "dim_fulfillment", wh_ops.fulfillment_dimension(spark)
     )
-    batch = uuid.uuid4().hex[:12]
-    fact_all = wh.write_batch("fact_product_stats", batch, wh_ops.star_fact(staging, brand, seller, ful))
+    # The letter keeps Spark from reading a batch name as a number.
+    batch = f"b{uuid.uuid4().hex[:12]}"
+    last = wh.read("fact_product_stats").agg(F.max("fact_id")).first()[0] if wh.exists("fact_product_stats") else None
+    fact_rows = wh_ops.star_fact(staging, brand, seller, ful, 0 if last is None else last + 1)
+    fact_all = wh.write_batch("fact_product_stats", batch, fact_rows)
     fact = fact_all.where(F.col("load_batch") == batch).drop("load_batch")
     counts = wh_ops.table_row_counts(
         {"staging": staging, "brand": brand, "seller": seller, "fulfillment": ful, "fact": fact_all}

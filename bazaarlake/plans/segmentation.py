@@ -140,22 +140,14 @@ def silhouette_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustering.silhouette_sampled(_points(spark, tables_dir, ["price_segment"]), Z, "price_segment")
 
 
-def k_select(points: DataFrame, ks=K_RANGE, exact_below: int = 50_000):
-    """K-Means for every k with its silhouette; the best k (lowest on ties).
-
-    The silhouette is exact below ``exact_below`` rows, where the pairwise
-    form is affordable, and the seeded sampled estimate above it.
-    """
+def k_select(points: DataFrame, ks=K_RANGE):
+    """K-Means for every k with its exact silhouette; the best k (lowest on ties)."""
     results = []
     labellings = {}
-    exact = points.count() < exact_below
     for k in ks:
         labelled, _ = clustering.kmeans(points, Z, k)
         labelled = labelled.cache()
-        if exact:
-            s = clustering.silhouette(labelled, Z, "cluster").first().silhouette
-        else:
-            s = clustering.silhouette_sampled(labelled, Z, "cluster").first().silhouette
+        s = clustering.silhouette(labelled, Z, "cluster").first().silhouette
         results.append((k, s))
         labellings[k] = labelled
     best = max(results, key=lambda t: (t[1] if t[1] is not None else -2.0, -t[0]))[0]
@@ -228,16 +220,13 @@ def noise_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return noise_summary_of(points.select("row_index").join(labels, on="row_index"))
 
 
-def _method_row(rows: DataFrame, label: str, method: str, has_noise: bool, exact_below: int = 50_000) -> DataFrame:
+def _method_row(rows: DataFrame, label: str, method: str, has_noise: bool) -> DataFrame:
     spark = rows.sparkSession
     valid = rows.where(F.col(label) >= 0)
     sizes = valid.groupBy(label).count()
     stats = sizes.agg(F.count(F.lit(1)).alias("clusters"), F.max("count").alias("largest")).first()
     noise = rows.where(F.col(label) < 0).count() if has_noise else 0
-    if valid.count() < exact_below:
-        sil = clustering.silhouette(valid, Z, label).first().silhouette
-    else:
-        sil = clustering.silhouette_sampled(valid, Z, label).first().silhouette
+    sil = clustering.silhouette(valid, Z, label).first().silhouette
     return spark.createDataFrame(
         [(method, stats.clusters, stats.largest or 0, noise, sil)],
         "method string, clusters bigint, largest_cluster_rows bigint, noise_rows bigint, silhouette double",
@@ -305,9 +294,9 @@ TRAIN_TEST_SPLIT_SQL = with_cleaned(_SPLIT_CTE + "SELECT row_index, is_test FROM
 _STRATIFIED_CTE = f"""
 , rc AS (SELECT *, {RATING_CLASS} AS rating_class FROM cleaned)
 , counts AS (SELECT rating_class, count(*) AS n FROM rc GROUP BY 1)
-, tot AS (SELECT sum(n) AS total, ceil(0.2 * sum(n)) AS target FROM counts)
-, shares AS (SELECT rating_class, n, n * target / total AS share, floor(n * target / total) AS base, target FROM counts, tot)
-, extra AS (SELECT *, row_number() OVER (ORDER BY share - base DESC, rating_class) AS r,
+, tot AS (SELECT sum(n) AS total, CAST(ceil(0.2 * sum(n)) AS BIGINT) AS target FROM counts)
+, shares AS (SELECT rating_class, n, (n * target) % total AS remainder, (n * target) // total AS base, target FROM counts, tot)
+, extra AS (SELECT *, row_number() OVER (ORDER BY remainder DESC, rating_class) AS r,
                   target - sum(base) OVER () AS leftover FROM shares)
 , quotas AS (SELECT rating_class, least(base + CASE WHEN r <= leftover THEN 1 ELSE 0 END, n) AS quota FROM extra)
 , ranked AS (SELECT rc.*, row_number() OVER (PARTITION BY rating_class

@@ -48,13 +48,14 @@ class StarLoad:
 def run_star_load(spark: SparkSession, batch: DataFrame, root: str) -> StarLoad:
     """Full refresh of the star warehouse under ``root`` from a staging batch.
 
-    The input is checked and counted before anything is written, so an
+    The input is read in full before anything is written, so an
     unreadable input leaves the warehouse as it was.  Staging, dimensions
     and fact are then overwritten in dependency order (a dimension is
     written before the fact refers to it) and verified.
     """
     staged = as_staging(batch)
-    staged.agg(F.count(F.lit(1))).collect()
+    # A checksum makes Spark read every column, which a bare count does not.
+    staged.agg(F.max(F.xxhash64(*staged.columns))).collect()
     wh = Warehouse(spark, root)
     staging = wh.overwrite("staging", staged)
     brand = wh.overwrite("dim_brand", wh_ops.build_dimension(staging, BRAND))
@@ -146,12 +147,11 @@ SELECT 'staging_id_repeated', count(*) FROM (SELECT id FROM listings WHERE id IS
 
 def price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minimum, maximum and mean price and count of priced star facts."""
-    fact = star_fact_frame(spark, tables_dir)
     p = F.col("price")
-    return fact.where(p > 0).agg(
+    return listings(spark, tables_dir).where(F.col("id").isNotNull() & (p > 0)).agg(
         F.min(p).alias("min_price"),
         F.max(p).alias("max_price"),
-        F.avg(p.cast("double")).alias("avg_price"),
+        (F.sum(p) / F.count(p)).cast("double").alias("avg_price"),
         F.count(F.lit(1)).alias("priced_products"),
     )
 
@@ -208,9 +208,14 @@ def _top_members(fact: DataFrame, name_col: str, key_name: str, n: int = 5) -> D
     return top.select(F.row_number().over(w).cast("int").alias("rank"), key_name, "fact_rows")
 
 
+def _fact_members(spark: SparkSession, tables_dir: str, spec) -> DataFrame:
+    """The member name of every star fact row, from the one column that holds it."""
+    return listings(spark, tables_dir).where(F.col("id").isNotNull()).select(wh_ops.member_name(spec).alias(spec.name_col))
+
+
 def top_brands_by_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five brand members with the most fact rows."""
-    return _top_members(star_fact_frame(spark, tables_dir), "brand_name", "brand_key")
+    return _top_members(_fact_members(spark, tables_dir, BRAND), "brand_name", "brand_key")
 
 
 TOP_BRANDS_BY_LISTINGS_SQL = _STAR_CTE + """
@@ -222,7 +227,7 @@ FROM s WHERE id IS NOT NULL GROUP BY bkey ORDER BY fact_rows DESC, brand_key LIM
 
 def top_sellers_by_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five seller members with the most fact rows."""
-    return _top_members(star_fact_frame(spark, tables_dir), "seller_name", "seller_key")
+    return _top_members(_fact_members(spark, tables_dir, SELLER), "seller_name", "seller_key")
 
 
 TOP_SELLERS_BY_LISTINGS_SQL = _STAR_CTE + """
@@ -280,7 +285,7 @@ STAGING_FULL_REFRESH_SQL = "SELECT * FROM listings"
 def fact_append_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append star fact rows to an existing fact table with defaults filled."""
     wh = Warehouse(spark, new_run_dir(spark, "fact_append"))
-    batch_id = uuid.uuid4().hex[:12]
+    batch_id = f"b{uuid.uuid4().hex[:12]}"
     rows = as_staging(listings(spark, tables_dir)).where(F.col("id").isNotNull())
     appended = rows.select(
         F.col("id").alias("product_id"),
@@ -358,6 +363,7 @@ def run_snowflake_load(
         {"brand": brand, "seller": seller, "category": category, "product": product,
          "fulfillment": ful, "fact": fact_all}
     )
+    counts = wh.overwrite("report_row_counts", counts)
     return SnowflakeLoad(brand, seller, category, product, ful, fact, counts)
 
 

@@ -7,7 +7,7 @@ and line breaks; lines end in LF or CRLF.
 The work stays in JVM built-ins:
 
 * ``regexp_extract_all`` cuts a body into records.  A record is a run of
-  quoted fields and characters other than quote and line break; possessive
+  fields, quoted or free of line breaks, between commas; possessive
   quantifiers keep the regex linear and free of deep backtracking.
 * ``from_csv`` splits a record into fields with Spark's CSV parser.
 * the field count comes from the record with quoted sections removed.
@@ -24,8 +24,10 @@ from pyspark.sql.types import BooleanType, DecimalType, IntegerType, LongType
 
 from bazaarlake.sources.schema import STAGING_COLUMNS, STAGING_NAMES
 
-RECORD_PATTERN = r'(?:"(?:[^"]|"")*+"|[^"\r\n])++'
-QUOTED_SECTION = r'"(?:[^"]|"")*+"'
+# A quote opens a section only at the start of a field; elsewhere it is text.
+_FIELD = r'(?:"(?:[^"]|"")*+"[^,\r\n]*+|[^,\r\n]++)?+'
+RECORD_PATTERN = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+QUOTED_SECTION = r'(?<![^,])"(?:[^"]|"")*+"'
 NULL_TOKENS = ("", "NA", "nan")
 FIELD_COUNT = len(STAGING_NAMES)
 _RAW_FIELDS = ", ".join(f"f{i} string" for i in range(FIELD_COUNT))
@@ -161,14 +163,15 @@ def inferred_read(feed: DataFrame) -> DataFrame:
     """Column names from the header and types inferred from the values.
 
     A column is bigint when every present value parses as one, else double,
-    else boolean (True/False), else text.  One aggregation decides the types;
+    else boolean (True/False), else text.  Short records are padded with NULL,
+    longer ones than the header are left out.  One aggregation decides the types;
     only its one-row result reaches the driver.
     """
     header = feed.select(
         F.regexp_extract(F.col("body"), r"^([^\r\n]*)", 1).alias("h")
     ).agg(F.min("h")).first()[0]
     names = [n.strip() for n in header.split(",")] if header else list(STAGING_NAMES)
-    recs = with_fields(feed_records(feed)).where(F.col("n_fields") == len(names))
+    recs = with_fields(feed_records(feed)).where(F.col("n_fields") <= len(names))
     checks = []
     for i in range(len(names)):
         t = F.col(f"fields.f{i}")

@@ -46,13 +46,13 @@ def test_approximate_distinct_sellers_within_five_percent(clean):
         assert abs(approx[key] - n) <= 0.05 * n + 1
 
 
-def test_regressors_beat_the_mean(spark, tiny):
-    train, test = model_jobs.revenue_sets(spark, tiny)
+def test_regressors_beat_the_mean(spark, sf_small):
+    train, test = model_jobs.revenue_sets(spark, sf_small)
     for fn in (models.rf_regress, models.gbt_regress, models.knn_regress, models.linear_regress):
         pred, _ = fn(train, test)
         m = models.regression_metrics(pred).first()
         assert m.test_rows == test.count()
-        assert m.r2 is None or m.r2 <= 1.0
+        assert 0 < m.r2 <= 1
 
 
 def test_forest_classifier_is_nearly_perfect(spark, sf_small):

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaarlake.llm.textbytes import RangeHasher, mix, slices, text_buffer
-from bazaarlake.sources.tables import read_table
+from bazaarlake.sources.tables import ensure_checkpoint_dir, read_table
 
 LENGTH = 100
 
@@ -160,11 +160,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     an id, or whose id stands for several texts, has no place in the order: it
     stays whole and makes nothing else a repeat.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select("doc_id", text.alias("text"))
     unclear = docs.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("a"), F.max(F.xxhash64("text")).alias("b"))
-    unclear = unclear.where("doc_id is not null and a <> b").select("doc_id")
-    clear = docs.where("doc_id is not null").join(unclear, "doc_id", "left_anti")
+    unclear = unclear.where("doc_id is not null and a <> b").select("doc_id").checkpoint()
+    clear, whole = docs.where("doc_id is not null"), docs.where("doc_id is null")
+    if not unclear.isEmpty():
+        clear, whole = clear.join(unclear, "doc_id", "left_anti"), whole.unionByName(docs.join(unclear, "doc_id", "left_semi"))
 
     runs = clear.select("doc_id", F.explode(text_runs(length)("text")).alias("r")).select("doc_id", "r.*")
     # One exchange serves both groupings, as equal buckets already stand together.
@@ -182,7 +185,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     cut = clear.join(of_doc.select("doc_id", "runs"), "doc_id", "left").join(strings, "doc_id", "left")
     cut = cut.select("doc_id", cut_repeats(length)("text", "runs", "strings").alias("cut")).select("doc_id", "cut.*")
-    whole = docs.where("doc_id is null").unionByName(docs.join(unclear, "doc_id", "left_semi"))
     none = F.array().cast("array<struct<start:bigint,stop:bigint>>")
     return cut.unionByName(whole.select("doc_id", F.col("text").cast("binary").alias("kept"), none.alias("removed")))
 

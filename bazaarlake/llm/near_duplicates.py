@@ -7,8 +7,10 @@ from rare to common, two such documents share one of their first
 ``COORDINATES - MATCHES + 1``. Only these are posted; common values are skipped.
 
 Most of a group of copies meets through one member of each posting list, so
-documents are first compared with that one alone. Whatever is not yet connected
-after that is compared in full. Every link is confirmed on the whole sets.
+documents are first compared with that one alone. Whatever shares a list but is
+not connected after that is compared in full: pair by pair in short lists, in
+tiles of bounded size in crowded ones. A tile returns links that span its
+groups, never its pairs. Every link is confirmed on the whole sets.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import BooleanType, IntegerType
 
 from bazaarlake.llm.textbytes import LOWER_ASCII, NON_SPACE, RangeHasher, mix, shingles, slices, words
 from bazaarlake.operators.graph import connected_components
@@ -36,9 +38,18 @@ LOAD_BITS = 18
 # of ids and keys; for more, texts and ids are shuffled.
 PICKED_IN_PLACE = 300_000
 
-# Rows sent to a Python worker at once; a row may hold two whole shingle sets.
+# Rows sent to a Python worker at once; a row may hold two whole texts.
 BATCH_ROWS = 1000
 
+# A posting list with more members than this is compared in tiles. A tile joins
+# two parts of a list, each of about so many members and shingles at most.
+SHORT_LIST = 64
+PART_MEMBERS = 512
+PART_SHINGLES = 1 << 20
+
+# A text that more documents are compared with is sent out once per so many.
+COMPARED_AT_ONCE = 256
+
 SKETCH = "set_key binary, n_shingles int, signature binary"
 
 
@@ -148,43 +159,113 @@ def equal_coordinates(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array((a == b).sum(1).astype(np.int32))
 
 
-@F.arrow_udf(LongType())
-def shared_shingles(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Size of the intersection of two sorted sets."""
-    sizes = []
-    for a, b in zip(left, right, strict=True):
-        both = np.sort(np.concatenate([np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)]), kind="stable")
-        sizes.append(int((both[1:] == both[:-1]).sum()))
-    return pa.array(sizes, pa.int64())
+def similar_texts(size: int, percent: int):
+    """A column function: whether the whole shingle sets of two texts are similar enough."""
+
+    @F.arrow_udf(BooleanType())
+    def similar(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        hasher = RangeHasher(23)
+        for left, right in columns:
+            # Neighbouring rows are mostly compared with the same text.
+            right = right.dictionary_encode()
+            others, found = list(shingle_sets(hasher, right.dictionary, size)), []
+            for own, at in zip(shingle_sets(hasher, left, size), right.indices.to_pylist(), strict=True):
+                both = np.sort(np.concatenate([own, others[at]]), kind="stable")
+                shared = int((both[1:] == both[:-1]).sum())
+                found.append(100 * shared >= percent * (len(both) - shared))
+            yield pa.array(found, pa.bool_())
+
+    return similar
+
+
+def texts_of(keys: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """set_key and text: one text for each of the set keys."""
+    readers = sets.join(keys.distinct(), "set_key").select("set_key", "reader.*").checkpoint()
+    if readers.count() <= PICKED_IN_PLACE:
+        readers = F.broadcast(readers)
+    texts = docs.withColumn("text_key", F.xxhash64("text")).join(readers, ["doc_id", "text_key"])
+    return texts.select("set_key", "text").dropDuplicates(["set_key"])
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the (a, b) pairs of set keys whose whole sets are similar enough."""
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("set_key")), sets, docs)
+    left, right = (texts.select(F.col("set_key").alias(k), F.col("text").alias(f"{k}_text")) for k in "ab")
+    busy = pairs.groupBy("b").agg(F.ceil(F.count("*") / COMPARED_AT_ONCE).cast("int").alias("slots")).where("slots > 1")
+    slots = F.coalesce("slots", F.lit(1))
+    pairs = pairs.join(busy, "b", "left").select("a", "b", F.pmod(F.xxhash64("a"), slots).cast("int").alias("slot"))
+    right = right.join(busy, "b", "left").select("b", "b_text", F.explode(F.sequence(F.lit(0), slots - 1)).alias("slot"))
+    both = pairs.join(left, "a").join(right, ["b", "slot"])
+    return both.where(similar_texts(size, percent)("a_text", "b_text")).select("a", "b")
 
-    @F.arrow_udf("set_key binary, shingles binary")
-    def whole(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hasher = RangeHasher(23)
-        for column in columns:
-            keys, ends, packed = [], [0], bytearray()
-            for own in shingle_sets(hasher, column, size):
-                keys.append(_set_key(own))
-                packed += own.tobytes()
-                ends.append(len(packed))
-            # Each set is written once, into the buffer that is handed over.
-            buffers = [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(packed)]
-            yield pa.StructArray.from_arrays([pa.array(keys, pa.binary()), pa.Array.from_buffers(pa.binary(), len(keys), buffers)], ["set_key", "shingles"])
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    readers = sets.join(needed, "set_key").select("set_key", "doc_id").checkpoint()
-    if readers.count() <= PICKED_IN_PLACE:
-        readers = F.broadcast(readers)
-    texts = docs.join(readers, "doc_id").select(F.col("set_key").alias("wanted"), whole("text").alias("own"))
-    full = texts.where("own.set_key = wanted").select("own.*").dropDuplicates(["set_key"])
-    left, right = (full.select(F.col("set_key").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
-    both = pairs.select("a", "b").join(left, "a").join(right, "b")
-    shared = shared_shingles("a_set", "b_set")
-    union = (F.length("a_set") + F.length("b_set")) / 8 - F.col("shared")
-    return both.select("a", "b", "a_set", "b_set", shared.alias("shared")).where(100 * F.col("shared") >= percent * union).select("a", "b")
+
+def _codes(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().dictionary_encode().indices.to_numpy()
+
+
+def tile_pairs(table: pa.Table, percent: int, matches: int) -> np.ndarray:
+    """Which members of a tile to compare, as an upper triangle.
+
+    They are in different components, have similar signatures and do not meet
+    in the tiles of a smaller token.
+    """
+    n, part, component = table["n"].to_numpy(), table["part"].to_numpy(), _codes(table["component"])
+    pairs = (100 * np.minimum.outer(n, n) >= percent * np.maximum.outer(n, n)) & (component[:, None] != component)
+    if table["i"][0].as_py() != table["j"][0].as_py():
+        pairs &= part[:, None] != part
+    equal = np.zeros(pairs.shape, np.uint8)
+    for values in np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, COORDINATES).T:
+        equal += values[:, None] == values
+    pairs &= equal >= matches
+    lists = table["tokens"].combine_chunks()
+    tokens, rows = lists.flatten().to_numpy(), np.repeat(np.arange(len(n)), lists.value_lengths().to_numpy())
+    smaller = tokens < table["token"][0].as_py()
+    kinds, at = np.unique(tokens[smaller], return_inverse=True)
+    posted = np.zeros((len(n), len(kinds)), np.float32)
+    posted[rows[smaller], at] = 1
+    return np.triu(pairs & (posted @ posted.T == 0), 1)
+
+
+def tile_links(table: pa.Table, size: int, percent: int, matches: int) -> pa.Table:
+    """Links (a, b) that connect what is similar enough within a tile, at most one per member."""
+    pairs, label = tile_pairs(table, percent, matches), _codes(table["component"]).copy()
+    own = list(shingle_sets(RangeHasher(23), table["text"], size))
+    sizes = np.array([len(x) for x in own])
+    kinds, codes = np.unique(np.concatenate(own), return_inverse=True)
+    own = np.split(codes, np.cumsum(sizes)[:-1])
+    held, links = np.zeros(len(kinds), np.uint8), []
+    for a in np.flatnonzero(pairs.any(1)):
+        others = np.flatnonzero(pairs[a] & (label != label[a]))
+        if not len(others):
+            continue
+        held[own[a]] = 1
+        starts = np.cumsum(sizes[others]) - sizes[others]
+        shared = np.add.reduceat(held[np.concatenate([own[b] for b in others])], starts, dtype=np.int64)
+        held[own[a]] = 0
+        linked = others[100 * shared >= percent * (sizes[a] + sizes[others] - shared)]
+        joined, one = np.unique(label[linked], return_index=True)
+        links += [(a, b) for b in linked[one]]
+        label[np.isin(label, joined)] = label[a]
+    keys = table["set_key"].to_pylist()
+    return pa.table({k: pa.array([keys[link[side]] for link in links], pa.binary()) for side, k in enumerate("ab")})
+
+
+def crowded_links(crowded: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int, matches: int) -> DataFrame:
+    """Links between the components of each crowded posting list (token, set_key, component, parts)."""
+    members = crowded.groupBy("set_key").agg(F.first("component").alias("component"), F.collect_list("token").alias("tokens"))
+    members = members.join(sets.select("set_key", "n", "signature"), "set_key")
+    part = F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int")
+    tiles = crowded.select("token", "set_key", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    tiles = tiles.select("token", "set_key", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")).join(members, "set_key")
+
+    def compared(table: pa.Table) -> pa.Table:
+        pairs = tile_pairs(table, percent, matches)
+        return table.filter(pa.array(pairs.any(0) | pairs.any(1)))
+
+    # Texts are sent only to the tiles in which they are compared.
+    met = tiles.groupBy("token", "i", "j").applyInArrow(compared, tiles.schema).checkpoint()
+    whole = met.join(texts_of(met.select("set_key"), sets, docs), "set_key")
+    return whole.groupBy("token", "i", "j").applyInArrow(lambda table: tile_links(table, size, percent, matches), "a binary, b binary")
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -204,19 +285,19 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
 
 def _groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    prints = docs.select("doc_id", sketches(size)("text").alias("s")).select("doc_id", "s.*").checkpoint()
+    prints = docs.select("doc_id", F.xxhash64("text").alias("text_key"), sketches(size)("text").alias("s")).select("doc_id", "text_key", "s.*").checkpoint()
 
     # Below this size no two different sets are similar enough.
     smallest = percent // (100 - percent) if percent < 100 else 1 << 31
     sets = prints.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")
+        F.min(F.struct("doc_id", "text_key")).alias("reader"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")
     ).checkpoint()
     matches = required_matches(percent)
     large = sets.where(F.col("n") >= smallest)
     rarest = postings(token_load(large), COORDINATES - matches + 1)
     posted = large.select("set_key", "n", "signature", F.explode(rarest("signature")).alias("token"))
     shared = posted.groupBy("token").agg(F.count("*").alias("m"), F.min("set_key").alias("pivot")).where("m > 1").select("token", "pivot")
-    posted = posted.select("token", "set_key").join(shared, "token").checkpoint()
+    posted = posted.select("token", "set_key", "n").join(shared, "token").checkpoint()
 
     # Of the members it meets, each set is compared with the one it collides with most.
     meets = posted.where("set_key <> pivot").groupBy("set_key", "pivot").agg(F.count("*").alias("hits"))
@@ -232,17 +313,22 @@ def _groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     links = confirmed(similar(best), sets, docs, size, percent).checkpoint()
     groups = connected_components(links, "a", "b").checkpoint()
 
-    # What shares a posting list but no group yet is compared pair by pair.
-    labelled = posted.select("token", "set_key").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
-    labelled = labelled.select("token", "set_key", F.coalesce("component", "set_key").alias("component"))
-    mixed = labelled.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("token")
-    rest = labelled.join(mixed, "token").checkpoint()
-    other = rest.select("token", F.col("set_key").alias("b"), F.col("component").alias("other"))
-    across = rest.withColumnRenamed("set_key", "a").join(other, "token").where("component <> other and a < b").select("a", "b").distinct()
+    # What shares a posting list but no group yet is compared in full.
+    labelled = posted.select("token", "set_key", "n").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+    labelled = labelled.select("token", "set_key", "n", F.coalesce("component", "set_key").alias("component"))
+    parts = F.ceil(F.greatest(F.count("*") / PART_MEMBERS, F.sum("n") / PART_SHINGLES)).cast("int")
+    mixed = labelled.groupBy("token").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.when(F.count("*") > SHORT_LIST, parts).alias("parts")
+    ).where("x <> y").select("token", "parts")
+    rest = labelled.drop("n").join(mixed, "token").checkpoint()
+    short = rest.where("parts is null").drop("parts")
+    other = short.select("token", F.col("set_key").alias("b"), F.col("component").alias("other"))
+    across = short.withColumnRenamed("set_key", "a").join(other, "token").where("component <> other and a < b").select("a", "b").distinct()
     more = confirmed(similar(across), sets, docs, size, percent)
-    groups = connected_components(links.union(more), "a", "b")
+    crowded = crowded_links(rest.where("parts is not null"), sets, docs, size, percent, matches)
+    groups = connected_components(links.union(more).union(crowded), "a", "b")
 
-    linked = sets.select("set_key", "doc_id").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+    linked = sets.select("set_key", "reader.doc_id").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     linked = linked.select("set_key", "doc_id", F.coalesce("component", "set_key").alias("component")).checkpoint()
     smallest_id = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_set = linked.join(smallest_id, "component").select("set_key", "component_id")

@@ -44,8 +44,12 @@ def test_repeated_bytes_match_brute_force(documents):
     assert found == expected
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
-def test_near_duplicates_match_brute_force(documents, size, percent):
+@pytest.mark.parametrize(("size", "percent", "in_tiles"), [(3, 85, False), (5, 80, False), (3, 85, True)])
+def test_near_duplicates_match_brute_force(documents, monkeypatch, size, percent, in_tiles):
+    if in_tiles:
+        monkeypatch.setattr(near_duplicates, "SHORT_LIST", 1)
+        monkeypatch.setattr(near_duplicates, "PART_MEMBERS", 5)
+        monkeypatch.setattr(near_duplicates, "COMPARED_AT_ONCE", 2)
     random = np.random.default_rng(2)
     rows = []
     for _group in range(12):
@@ -55,6 +59,12 @@ def test_near_duplicates_match_brute_force(documents, size, percent):
             for _ in range(edits):
                 own[int(random.integers(len(own)))] = "edited"
             rows.append((len(rows), " ".join(own).upper()))
+    # One crowd of copies around the threshold, many of them linked with few others or none.
+    base = words(random, 150).split()
+    for _copy in range(90):
+        own = np.array(base)
+        own[random.choice(150, int(random.integers(2, 9)), replace=False)] = f"changed{int(random.integers(3))}"
+        rows.append((len(rows), " ".join(own)))
     rows += [(500, None), (501, ""), (502, "one"), (503, "One"), (504, rows[0][1]), (505, "  \t"), (2, rows[2][1])]
 
     def shingles(text):

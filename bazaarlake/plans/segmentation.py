@@ -116,6 +116,12 @@ def kmeans_segments(spark: SparkSession, tables_dir: str, k: int = 7) -> DataFra
     return _labels(labelled, "cluster")
 
 
+def kmeans_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scatter points of every cleaned listing with its K-Means cluster (k = 7)."""
+    rows = _clean(spark, tables_dir).join(kmeans_segments(spark, tables_dir), on="row_index")
+    return segments.cluster_points(rows, "cluster")
+
+
 def silhouette_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact silhouette of the price-segment labelling."""
     return clustering.silhouette(_points(spark, tables_dir, ["price_segment"]), Z, "price_segment")
@@ -201,6 +207,12 @@ def dbscan_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels
 
 
+def dbscan_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scatter points of every cleaned listing with its DBSCAN cluster, -1 for noise."""
+    rows = _clean(spark, tables_dir).join(dbscan_segments(spark, tables_dir), on="row_index")
+    return segments.cluster_points(rows, "dbscan_cluster")
+
+
 def noise_summary_of(rows: DataFrame) -> DataFrame:
     lab = F.col("dbscan_cluster")
     total = F.count(F.lit(1))

@@ -5,13 +5,15 @@ import datetime
 import numpy as np
 import pytest
 
-from bazaarlake.operators import clustering, features
+from bazaarlake.operators import cleaning, clustering, features
 from bazaarlake.operators.graph import connected_components
-from bazaarlake.plans import feed_jobs
+from bazaarlake.plans import feed_jobs, segmentation
 from bazaarlake.sources import feed_csv
 from bazaarlake.sources.schema import STAGING_NAMES
+from bazaarlake.sources.tables import listings
 from bazaarlake.streaming import jobs
 from tests.compare import assert_same
+from tests.conftest import data_root
 
 
 def _feed(spark, *records):
@@ -81,3 +83,13 @@ def test_components_of_any_shape(spark, shape, in_one_task):
 )
 def test_streams_match_sql(spark, sf_small, job, sql):
     assert_same(job(spark, sf_small), sql, sf_small)
+
+
+@pytest.mark.parametrize(("points", "labels"), [("kmeans_points", "kmeans_segments"), ("dbscan_points", "dbscan_segments")])
+def test_scatter_points_are_the_cleaned_rows_with_their_cluster(spark, points, labels):
+    folder = f"{data_root()}/sf0.001"
+    cluster = {r[0]: r[1] for r in getattr(segmentation, labels)(spark, folder).collect()}
+    clean = cleaning.clean_listings(listings(spark, folder)).collect()
+    found = getattr(segmentation, points)(spark, folder).collect()
+    expected = [(r.row_index, cluster[r.row_index], r.price / 1000, r.quantity_sold, r.rating_average, r.favourite_count) for r in clean]
+    assert found and sorted(map(tuple, found)) == sorted(expected)

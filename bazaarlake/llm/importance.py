@@ -25,6 +25,10 @@ BUCKET_BITS = 14
 PRIOR = 40
 SEED = 5
 
+# Up to so many good documents are marked where the texts are read, about 50 MB
+# of ids; for more, texts and ids are shuffled.
+MARKED_IN_PLACE = 1_000_000
+
 
 def ngram_buckets(hasher: RangeHasher, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row and bucket of every word, run of punctuation, and pair of neighbours."""
@@ -43,9 +47,10 @@ def model_ratio(docs: DataFrame, good: DataFrame) -> np.ndarray:
     ``good`` holds doc_id. Both models count every n-gram of every document
     they describe; what reaches the driver is one row per bucket.
     """
-    marked = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(
-        good.where("doc_id is not null").select("doc_id").distinct().withColumn("good", F.lit(1)), "doc_id", "left"
-    )
+    good = good.where("doc_id is not null").select("doc_id").distinct().withColumn("good", F.lit(1))
+    if good.count() <= MARKED_IN_PLACE:
+        good = F.broadcast(good)
+    marked = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(good, "doc_id", "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RangeHasher(19)

@@ -7,11 +7,13 @@ only where that can still change the result:
 1. Every string of ``LENGTH`` bytes is represented by the smallest-hashed q-gram
    within it. Neighbouring strings mostly share it, so some thirty positions
    become one run, and equal strings fall into the bucket of the same q-gram.
-2. A bucket is refined by the identifiers of its whole runs. Equal runs settle
-   at once: the earliest stays, the others are repeats. So does a bucket with a
-   single kind of run.
-3. Only the earliest runs of mixed buckets are refined again, by the identifiers
-   of each of their strings.
+2. A bucket is refined by the identifiers of its whole runs. Of equal runs the
+   earliest stays, the others are repeats.
+3. The strings of a run reach far to the left of the q-gram or far to its right.
+   All of one side hold a common longer q-gram. A side whose longer q-gram stands
+   in one kind of run only is settled.
+4. Only the other sides are refined again, by the identifiers of each of their
+   strings.
 
 What travels between the tasks are positions that come first. Each document
 learns which of its strings are first, and removes the rest.
@@ -20,10 +22,11 @@ learns which of its strings are first, and removes the rest.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaarlake.llm.textbytes import RangeHasher, mix, slices, text_buffer
@@ -34,16 +37,24 @@ LENGTH = 100
 # A run has at most this many strings; a power of two.
 RUN = 64
 
+# A run's place is packed into one number: first start (31 bits), strings of
+# either side, and a short hash of each side's longer q-gram.
+COUNT_BITS = RUN.bit_length()
+HASH_BITS = 9
+
 RUNS = "array<struct<bucket:bigint,run:bigint,at:bigint>>"
 STRINGS = "array<struct<high:bigint,low:int,at:int>>"
 
 
 def find_runs(hashers: tuple[RangeHasher, RangeHasher], data: np.ndarray, offsets: np.ndarray, length: int):
-    """Runs of string starts with a common smallest q-gram: bucket, identifier, row, first start, number of strings."""
-    gram = length - RUN + 1
+    """Runs of string starts with a common smallest q-gram, each at its first place in a row.
+
+    Columns: bucket, identifier, row, first start, strings that reach far to the
+    left, strings that reach far to the right, and the longer q-gram of each side.
+    """
+    gram, far = length - RUN + 1, RUN // 2
     if len(data) < length:
-        none = np.zeros(0, np.int64)
-        return none, none, none, none, none
+        return (np.zeros(0, np.int64),) * 8
     sums, other = (h.prefix(data) for h in hashers)
     grams = mix((sums[gram:] - sums[:-gram]) * hashers[0].down[: len(data) - gram + 1])
     # The position in the low half makes the leftmost of equal q-grams the smallest.
@@ -61,7 +72,12 @@ def find_runs(hashers: tuple[RangeHasher, RangeHasher], data: np.ndarray, offset
     anchor = (smallest[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     bucket = hashers[1].ranges(other, anchor, anchor + gram)
     run = hashers[0].ranges(sums, start, stop + length - 1)
-    return bucket.view(np.int64), run.view(np.int64), row, start - offsets[row], stop - start
+    middle = np.clip(anchor - far + 1, start, stop)
+    left = hashers[1].ranges(other, np.maximum(anchor - far, start), anchor + gram)
+    right = hashers[1].ranges(other, anchor, np.minimum(anchor + gram + far, stop + length - 1))
+    columns = bucket.view(np.int64), run.view(np.int64), row, start - offsets[row], middle - start, stop - middle, left, right
+    first = np.sort(np.unique(run ^ mix(row.astype(np.uint64)), return_index=True)[1])
+    return tuple(column[first] for column in columns)
 
 
 def _lists(row_sizes: np.ndarray, fields: dict[str, np.ndarray]) -> pa.Array:
@@ -70,7 +86,7 @@ def _lists(row_sizes: np.ndarray, fields: dict[str, np.ndarray]) -> pa.Array:
 
 
 def text_runs(length: int):
-    """A column function: text in, ``RUNS`` out; ``at`` packs the first start and the number of strings."""
+    """A column function: text in, ``RUNS`` out; ``at`` is the packed place."""
 
     @F.arrow_udf(RUNS)
     def scan(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -78,9 +94,12 @@ def text_runs(length: int):
         for column in columns:
             sizes, found = [np.zeros(0, np.int64)], [[np.zeros(0, np.int64)] * 3]
             for _, data, offsets in slices(column):
-                bucket, run, row, start, strings = find_runs(hashers, data, offsets, length)
+                bucket, run, row, start, lefts, rights, *sides = find_runs(hashers, data, offsets, length)
                 sizes.append(np.bincount(row, minlength=len(offsets) - 1))
-                found.append([bucket, run, start * (2 * RUN) + strings])
+                at = ((start << COUNT_BITS) + lefts << COUNT_BITS) + rights
+                for side in sides:
+                    at = (at << HASH_BITS) + (side >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+                found.append([bucket, run, at])
             bucket, run, at = (np.concatenate(x) for x in zip(*found, strict=True))
             yield _lists(np.concatenate(sizes), {"bucket": bucket, "run": run, "at": at})
 
@@ -150,6 +169,50 @@ def cut_repeats(length: int):
     return cut
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Jobs run within give their shuffle files back when they end, not when the driver collects its garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def settled_and_mixed(first: DataFrame) -> DataFrame:
+    """doc_id, and the packed strings of each run that are settled and those that are not."""
+
+    def field(low: int, bits: int) -> Column:
+        return F.shiftright("first.at", low).bitwiseAND(F.lit((1 << bits) - 1))
+
+    def alone(side: Column) -> Column:
+        return F.count("*").over(Window.partitionBy("bucket", side)) == 1
+
+    counts = 2 * HASH_BITS
+    first = first.select(
+        "first.doc_id", F.shiftright("first.at", counts + 2 * COUNT_BITS).alias("start"),
+        field(counts + COUNT_BITS, COUNT_BITS).alias("lefts"), field(counts, COUNT_BITS).alias("rights"),
+        alone(field(HASH_BITS, HASH_BITS)).alias("left"), alone(field(0, HASH_BITS)).alias("right"),
+    )
+    lefts, rights = F.col("lefts"), F.col("rights")
+    # An empty side follows the other one.
+    first = first.select(
+        "doc_id", "start", "lefts", "rights",
+        F.when(lefts > 0, F.col("left")).otherwise(F.col("right")).alias("left"),
+        F.when(rights > 0, F.col("right")).otherwise(F.col("left")).alias("right"),
+    )
+
+    def strings(left: Column, right: Column) -> Column:
+        at = F.when(left, F.col("start")).otherwise(F.col("start") + F.col("lefts"))
+        count = F.when(left, F.col("lefts")).otherwise(0) + F.when(right, F.col("rights")).otherwise(0)
+        return F.when(left | right, at * (2 * RUN) + count)
+
+    left, right = F.col("left"), F.col("right")
+    return first.select("doc_id", strings(left, right).alias("runs"), strings(~left, ~right).alias("mixed"))
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, kept, removed.
 
@@ -172,11 +235,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     runs = clear.select("doc_id", F.explode(text_runs(length)("text")).alias("r")).select("doc_id", "r.*")
     # One exchange serves both groupings, as equal buckets already stand together.
     first = runs.repartition("bucket").groupBy("bucket", "run").agg(F.min(F.struct("doc_id", "at")).alias("first"))
-    kinds = F.count("*").over(Window.partitionBy("bucket"))
-    first = first.select("first.*", (kinds == 1).alias("settled"))
-    of_doc = first.groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("settled"), F.col("at"))).alias("runs"), F.collect_list(F.when(~F.col("settled"), F.col("at"))).alias("mixed")
-    ).checkpoint()
+    with shuffles_removed(docs.sparkSession):
+        of_doc = settled_and_mixed(first).groupBy("doc_id").agg(F.collect_list("runs").alias("runs"), F.collect_list("mixed").alias("mixed")).checkpoint()
 
     mixed = clear.join(of_doc.where(F.size("mixed") > 0).select("doc_id", "mixed"), "doc_id")
     strings = mixed.select("doc_id", F.explode(run_strings(length)("text", "mixed")).alias("s")).select("doc_id", "s.*")

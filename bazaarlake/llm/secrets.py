@@ -3,7 +3,8 @@
 Ordinary words, names and identifiers are long tokens of a trained vocabulary;
 keys and passwords are not and break into pieces of one or two characters. Long
 unbroken strings with few characters per token are therefore taken for secrets,
-unless they are digests of a known length, numbers, UUIDs, addresses or names.
+unless they are digests of a known length, numbers, UUIDs, or names and paths
+whose parts are words.
 """
 
 from __future__ import annotations
@@ -33,11 +34,16 @@ UNBROKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 CHARS_PER_TOKEN = 2.2
 DIGEST_LENGTHS = (32, 40, 48, 56, 64, 96, 128)
 KNOWN_HARMLESS = re.compile(
-    r"[0-9]+|[A-Za-z/_=+-]+"  # numbers; words, paths and names without digits
+    r"[0-9]+|[/_=+-]+"  # numbers; rulers
     r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUIDs
-    r"|([A-Za-z]+[0-9]{0,4}[-_/])+[A-Za-z]*[0-9]{0,4}"  # identifiers of several parts
 )
 
+# Separators and capitals cost a name tokens that its words don't need, so these are judged one by one.
+NAME = re.compile(r"[A-Za-z/_=+-]+|([A-Za-z]+[0-9]{0,4}[-_/])+[A-Za-z]*[0-9]{0,4}")
+PART = re.compile(r"[A-Za-z]+")
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+SHORT_PART, CHARS_PER_WORD_TOKEN = 3, 2
+
 # Splits text before it is broken into tokens of the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -55,6 +61,15 @@ def _is_digest(text: str) -> bool:
     return len(text) in DIGEST_LENGTHS and re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text) is not None
 
 
+def _is_name(text: str, encode) -> bool:
+    """Whether the text has several parts and each is short or made of words."""
+    parts = PART.findall(text)
+    return len(parts) > 1 and NAME.fullmatch(text) is not None and all(
+        len(part) <= SHORT_PART or len(part) >= CHARS_PER_WORD_TOKEN * sum(len(encode(" " + word.lower())) for word in WORD.findall(part))
+        for part in parts
+    )
+
+
 def find_secrets(text: str, encode, chars_per_token: float = CHARS_PER_TOKEN) -> list[tuple[str, int, int, int]]:
     """Spans of one text as (kind, start, stop, start of the secret itself), in order of start, then kind."""
     spans = [("assign", *m.span(), m.start(1)) for m in ASSIGNMENT.finditer(text) if m.end(1) - m.start(1) >= MIN_VALUE]
@@ -65,7 +80,7 @@ def find_secrets(text: str, encode, chars_per_token: float = CHARS_PER_TOKEN) ->
     for m in UNBROKEN.finditer(text):
         if KNOWN_HARMLESS.fullmatch(m[0]) or _is_digest(m[0]) or any(start < m.end() and m.start() < stop for _, start, stop, _ in base):
             continue
-        if len(m[0]) < chars_per_token * len(encode(m[0])):
+        if len(m[0]) < chars_per_token * len(encode(m[0])) and not _is_name(m[0], encode):
             spans.append(("random", *m.span(), m.start()))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 

@@ -64,6 +64,20 @@ def test_secrets_are_found_and_redacted(documents, ranks):
     assert clean[5] == rows[4][1] and clean[6] is None and clean[7] == ""
 
 
+def test_keys_without_digits_are_secrets_and_names_are_not(ranks):
+    # The keys are random letters made up for the test.
+    random, encode = np.random.default_rng(11), secrets._encoding(ranks).encode_ordinary
+    letters = list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    for alphabet in (letters, letters + ["+", "/"], letters + ["-", "_"]):
+        keys = ["".join(random.choice(alphabet, n)) for n in (20, 24, 32, 40) for _ in range(50)]
+        found = [secrets.find_secrets(f"see {key} there", encode) for key in keys]
+        assert np.mean([spans == [("random", 4, 4 + len(key), 4)] for key, spans in zip(keys, found, strict=True)]) > 0.98
+    for key in ("xkqz-pwvb-mtrj-hgfd-qwzr", "XkQzPwVbMt12/RjHgFdQwZr34"):
+        assert secrets.find_secrets(key, encode) == [("random", 0, len(key), 0)]
+    names = ["=-" * 15, "_" * 40, "to_be_or_not_to_be_is_it", "GIT_COMMITTER_EMAIL=", "servers/back-end/Makefile", "n_api_type_tag_object", "internationalization", "getUserNameFromDatabase"]
+    assert [secrets.find_secrets(name, encode) for name in names] == [[]] * len(names)
+
+
 def test_toxicity_learns_words_and_their_stems(spark, documents):
     random = np.random.default_rng(5)
     plain = ["river", "stone", "cloud", "green", "table", "music", "paper", "light"]

@@ -182,7 +182,7 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
 
 
 def settled_and_mixed(first: DataFrame) -> DataFrame:
-    """doc_id, and the packed strings of each run that are settled and those that are not."""
+    """doc, and the packed strings of each run that are settled and those that are not."""
 
     def field(low: int, bits: int) -> Column:
         return F.shiftright("first.at", low).bitwiseAND(F.lit((1 << bits) - 1))
@@ -192,14 +192,14 @@ def settled_and_mixed(first: DataFrame) -> DataFrame:
 
     counts = 2 * HASH_BITS
     first = first.select(
-        "first.doc_id", F.shiftright("first.at", counts + 2 * COUNT_BITS).alias("start"),
+        "first.doc", F.shiftright("first.at", counts + 2 * COUNT_BITS).alias("start"),
         field(counts + COUNT_BITS, COUNT_BITS).alias("lefts"), field(counts, COUNT_BITS).alias("rights"),
         alone(field(HASH_BITS, HASH_BITS)).alias("left"), alone(field(0, HASH_BITS)).alias("right"),
     )
     lefts, rights = F.col("lefts"), F.col("rights")
     # An empty side follows the other one.
     first = first.select(
-        "doc_id", "start", "lefts", "rights",
+        "doc", "start", "lefts", "rights",
         F.when(lefts > 0, F.col("left")).otherwise(F.col("right")).alias("left"),
         F.when(rights > 0, F.col("right")).otherwise(F.col("left")).alias("right"),
     )
@@ -210,7 +210,7 @@ def settled_and_mixed(first: DataFrame) -> DataFrame:
         return F.when(left | right, at * (2 * RUN) + count)
 
     left, right = F.col("left"), F.col("right")
-    return first.select("doc_id", strings(left, right).alias("runs"), strings(~left, ~right).alias("mixed"))
+    return first.select("doc", strings(left, right).alias("runs"), strings(~left, ~right).alias("mixed"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -219,32 +219,33 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     A byte goes if it lies in a string of ``length`` bytes that also starts
     earlier: in a document with a smaller doc_id, or further left in its own.
     ``kept`` holds the other bytes, ``removed`` the spans that went. NULL counts
-    as empty. Rows that repeat both id and text are one document. A row without
-    an id, or whose id stands for several texts, has no place in the order: it
-    stays whole and makes nothing else a repeat.
+    as empty. Rows that repeat both id and text are one document. Different texts
+    under one id are documents in the order of their hashes. A row without an id
+    has no place in the order: it stays whole and makes nothing else a repeat.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select("doc_id", text.alias("text"))
-    unclear = docs.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("a"), F.max(F.xxhash64("text")).alias("b"))
-    unclear = unclear.where("doc_id is not null and a <> b").select("doc_id").checkpoint()
-    clear, whole = docs.where("doc_id is not null"), docs.where("doc_id is null")
-    if not unclear.isEmpty():
-        clear, whole = clear.join(unclear, "doc_id", "left_anti"), whole.unionByName(docs.join(unclear, "doc_id", "left_semi"))
-
-    runs = clear.select("doc_id", F.explode(text_runs(length)("text")).alias("r")).select("doc_id", "r.*")
+    placed, whole = docs.where("doc_id is not null"), docs.where("doc_id is null")
+    texts = placed.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("a"), F.max(F.xxhash64("text")).alias("b"))
+    reused = texts.agg(F.bool_or(F.col("a") != F.col("b"))).first()[0]
+    # The id alone is shorter to send. Both joins below take the same columns, so the texts are sent once.
+    doc, doc_id = (F.struct("doc_id", F.xxhash64("text")), "doc.doc_id") if reused else (F.col("doc_id"), "doc")
+    placed = placed.select(doc.alias("doc"), "text")
+
+    runs = placed.select("doc", F.explode(text_runs(length)("text")).alias("r")).select("doc", "r.*")
     # One exchange serves both groupings, as equal buckets already stand together.
-    first = runs.repartition("bucket").groupBy("bucket", "run").agg(F.min(F.struct("doc_id", "at")).alias("first"))
+    first = runs.repartition("bucket").groupBy("bucket", "run").agg(F.min(F.struct("doc", "at")).alias("first"))
     with shuffles_removed(docs.sparkSession):
-        of_doc = settled_and_mixed(first).groupBy("doc_id").agg(F.collect_list("runs").alias("runs"), F.collect_list("mixed").alias("mixed")).checkpoint()
+        of_doc = settled_and_mixed(first).groupBy("doc").agg(F.collect_list("runs").alias("runs"), F.collect_list("mixed").alias("mixed")).checkpoint()
 
-    mixed = clear.join(of_doc.where(F.size("mixed") > 0).select("doc_id", "mixed"), "doc_id")
-    strings = mixed.select("doc_id", F.explode(run_strings(length)("text", "mixed")).alias("s")).select("doc_id", "s.*")
-    strings = strings.groupBy("high", "low").agg(F.min(F.struct("doc_id", "at")).alias("first")).select("first.*")
-    strings = strings.groupBy("doc_id").agg(F.collect_list("at").alias("strings"))
+    mixed = placed.join(of_doc.where(F.size("mixed") > 0).select("doc", "mixed"), "doc")
+    strings = mixed.select("doc", F.explode(run_strings(length)("text", "mixed")).alias("s")).select("doc", "s.*")
+    strings = strings.groupBy("high", "low").agg(F.min(F.struct("doc", "at")).alias("first")).select("first.*")
+    strings = strings.groupBy("doc").agg(F.collect_list("at").alias("strings"))
 
-    cut = clear.join(of_doc.select("doc_id", "runs"), "doc_id", "left").join(strings, "doc_id", "left")
-    cut = cut.select("doc_id", cut_repeats(length)("text", "runs", "strings").alias("cut")).select("doc_id", "cut.*")
+    cut = placed.join(of_doc.select("doc", "runs"), "doc", "left").join(strings, "doc", "left")
+    cut = cut.select(F.col(doc_id).alias("doc_id"), cut_repeats(length)("text", "runs", "strings").alias("cut")).select("doc_id", "cut.*")
     none = F.array().cast("array<struct<start:bigint,stop:bigint>>")
     return cut.unionByName(whole.select("doc_id", F.col("text").cast("binary").alias("kept"), none.alias("removed")))
 

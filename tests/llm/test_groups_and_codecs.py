@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -25,15 +26,21 @@ def groups_of(links, ids):
     return root
 
 
-def test_repeated_bytes_match_brute_force(documents):
+@pytest.mark.parametrize("reused_ids", [False, True])
+def test_repeated_bytes_match_brute_force(documents, reused_ids):
     random = np.random.default_rng(1)
     passages = [words(random, 30) for _ in range(4)]
     rows = [(i, " ".join([words(random, int(random.integers(0, 40))), passages[i % 4][: 60 + 3 * i], words(random, 5), passages[(i + 1) % 4]])) for i in range(40)]
     rows += [(50, "a" * 700), (51, "ab" * 400 + "a" * 99), (52, None), (53, ""), (54, "x" * 99), (3, rows[3][1])]
-    odd = [(None, passages[0]), (60, passages[1]), (60, passages[2])]
-    found = {(r.doc_id, bytes(r.kept)) for r in repeated_text.remove_repeats(documents([*rows, *odd])).collect()}
+    if reused_ids:
+        fresh = words(random, 40)
+        rows += [(60, passages[1]), (60, passages[2] + fresh), (60, fresh + passages[0]), (61, fresh), (7, passages[3] + fresh)]
+    odd = [(None, passages[0])]
+    table = documents([*rows, *odd])
+    found = {(r.doc_id, bytes(r.kept)) for r in repeated_text.remove_repeats(table).collect()}
+    hashes = {r.text: r.h for r in table.select("text", F.xxhash64("text").alias("h")).collect()}
     seen, expected = set(), {(i, t.encode()) for i, t in odd}
-    for i, text in sorted(set(rows), key=lambda r: r[0]):
+    for i, text in sorted(set(rows), key=lambda r: (r[0], hashes[r[1]])):
         data = (text or "").encode()
         left = np.ones(len(data), bool)
         for at in range(len(data) - 99):

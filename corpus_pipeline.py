@@ -32,16 +32,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id.
+    """One row of each group of near copies: the one with the smallest id.
 
-    Of rows that repeat both id and text one stays. Rows without an id stay.
+    Texts under one id are told apart and ordered by their hashes; rows without
+    an id come last. Of rows that repeat both id and text one stays.
     """
-    groups = near_duplicate_groups(docs).where("doc_id is not null").groupBy("doc_id").agg(
-        F.max("kept").alias("stays"), F.count("*").alias("n")
-    ).checkpoint()
-    once = docs.join(groups.where("stays and n = 1").select("doc_id"), "doc_id", "left_semi")
-    repeated = docs.join(groups.where("stays and n > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.unionByName(repeated).unionByName(docs.where("doc_id is null")).select(docs.columns)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_key"))
+    groups = near_duplicate_groups(docs.select(place.alias("doc_id"), "text"))
+    kept = groups.where("kept").groupBy(F.col("doc_id").alias("place")).agg(F.count("*").alias("n")).checkpoint()
+    placed = docs.withColumn("place", place)
+    once = placed.join(kept.where("n = 1").select("place"), "place", "left_semi")
+    repeated = placed.join(kept.where("n > 1").select("place"), "place", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(repeated).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -144,6 +144,17 @@ def test_a_damaged_record_is_told():
         list(warc.read_records(record[:-20]))
 
 
+def test_near_copies_go_row_by_row(spark, documents, tmp_path):
+    random = np.random.default_rng(6)
+    a, b, c, d, alone, other = (words(random, 60) for _ in range(6))
+    near = a + " edited"
+    rows = [(1, a), (2, near), (2, b), (3, c), (3, c), (4, d), (4, d + " edited"), (None, b), (None, alone), (None, alone), (None, other), (5, ""), (6, None), (None, None), (None, None)]
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, documents(rows), str(tmp_path)).collect()]
+    assert sum(text in (d, d + " edited") for _, text in left) == 1
+    others = [row for row in left if row[0] != 4]
+    assert sorted(others, key=str) == sorted([(1, a), (2, b), (3, c), (None, alone), (None, other), (5, ""), (6, None), (None, None)], key=str)
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd):
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet"))
     columns, left = docs.columns, docs.count()

@@ -30,6 +30,9 @@ CONTAINMENT = 0.8
 COORDINATES = 64
 SMALLEST_WINDOW = 8
 
+# Items of fewer shingles would share less of a window; each of their shingles is looked up.
+FEW_SHINGLES = 5
+
 # Items are sent to the tasks in blocks of at most this many bytes of text.
 BLOCK_BYTES = 16 << 20
 
@@ -59,11 +62,15 @@ class ItemIndex:
             found, bounds = _shingles(self.hasher, data, offsets)
             self.items += [np.unique(found[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         sizes = np.array([len(i) for i in self.items])
+        few = np.flatnonzero((sizes > 0) & (sizes < FEW_SHINGLES))
+        values = np.concatenate([np.zeros(0, np.uint64), *(self.items[i] for i in few)])
+        order = np.argsort(values, kind="stable")
+        self.few = values[order], np.repeat(few, sizes[few])[order]
         # Class c holds the items of up to SMALLEST_WINDOW * 2 ** c shingles.
         size_class = np.ceil(np.log2(np.maximum(sizes, SMALLEST_WINDOW) / SMALLEST_WINDOW)).astype(int)
         self.classes = {
-            int(c): [self._postings(np.flatnonzero((size_class == c) & (sizes > 0)), k) for k in range(COORDINATES)]
-            for c in np.unique(size_class[sizes > 0])
+            int(c): [self._postings(np.flatnonzero((size_class == c) & (sizes >= FEW_SHINGLES)), k) for k in range(COORDINATES)]
+            for c in np.unique(size_class[sizes >= FEW_SHINGLES])
         }
 
     def _postings(self, members: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +79,21 @@ class ItemIndex:
         return values[order], members[order]
 
     def candidates(self, found: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
-        """(row, item) pairs that share a MinHash value in some window.
+        """(row, item) pairs that share a MinHash value in some window, or a shingle if the item has few.
 
         Windows are two neighbouring blocks of the slice's shingles; one that
         reaches over several rows stands for each of them.
         """
         pairs: set[tuple[int, int]] = set()
+        values, members = self.few
+        if len(values):
+            low_at, high_at = (np.searchsorted(values, found, side=side) for side in ("left", "right"))
+            hits = np.flatnonzero(low_at < high_at)
+            rows = np.searchsorted(bounds, hits, side="right") - 1
+            for row, a, b in zip(rows.tolist(), low_at[hits], high_at[hits], strict=True):
+                pairs.update((row, int(item)) for item in members[a:b])
+        if not self.classes:
+            return pairs
         low = found.astype(np.uint32)
         for k in range(COORDINATES):
             blocks, width, size_class = _coordinate(low, k), 1, 0
@@ -103,7 +119,7 @@ class ItemIndex:
 
     def matches(self, column: pa.Array, containment: float) -> list[list[dict]]:
         out: list[list[dict]] = [[] for _ in range(len(column))]
-        if not self.classes:
+        if not self.classes and not len(self.few[0]):
             return out
         for start, data, offsets in slices(column):
             found, bounds = _shingles(self.hasher, data, offsets)

@@ -5,6 +5,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bazaarlake.llm import decontamination, importance, licenses, secrets, toxicity
@@ -121,6 +122,14 @@ def test_top_threshold_is_the_exact_rank(spark):
         assert importance.top_threshold(table, "v", rank) == sorted(values, reverse=True)[rank - 1]
 
 
+def test_items_of_few_shingles_are_all_found():
+    random = np.random.default_rng(12)
+    items = [" ".join(f"w{x}" for x in random.integers(0, 10**6, n)) for n in (5, 6, 7, 8) for _ in range(1000)]
+    docs = [" ".join([*(f"v{x}" for x in random.integers(0, 10**6, 20)), item, *(f"v{x}" for x in random.integers(0, 10**6, 20))]) for item in items]
+    found = decontamination.ItemIndex(items).matches(pa.array(docs), 0.8)
+    assert [[m["item"] for m in row] for row in found] == [[i] for i in range(len(items))]
+
+
 def test_contained_items_match_brute_force(spark, documents):
     random = np.random.default_rng(9)
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -26,7 +27,10 @@ from bazaarlake.sources.tables import ensure_checkpoint_dir, read_table
 MIN_COSINE = 0.93
 BLOCKS = 4
 CELL_AXES = 2
-TILE_ROWS = 1024
+TILE_ROWS = 8192
+
+# Rows of a tile that are compared at once.
+STRIP_ROWS = 256
 
 # Coordinates are rounded to this fraction, so that sums are whole numbers and
 # two tasks always agree on how far apart a pair is.
@@ -57,86 +61,99 @@ def block_budget(width: int, min_cosine: float) -> float:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    rows = [np.frombuffer(v, np.float64) for v in column.to_pylist()]
-    return np.stack(rows) if rows else np.zeros((0, 1))
+    return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
 
 
 @F.arrow_udf(BinaryType())
 def unit_vector(column: pa.Array) -> pa.Array:
     """The vector at length 1, as packed doubles; NULL if it is NULL, empty, zero or not finite throughout."""
-    out = []
-    for value in column:
-        values = value.as_py()
-        vector = np.array([np.nan if x is None else x for x in values] if values else [np.nan], np.float64)
-        largest = np.abs(vector).max()
-        if not np.isfinite(largest) or largest == 0:
-            out.append(None)
-            continue
-        vector = vector / largest
-        out.append((vector / np.sqrt((vector * vector).sum())).tobytes())
-    return pa.array(out, pa.binary())
+    sizes = column.value_lengths().fill_null(0).to_numpy()
+    values, ends = column.flatten().to_numpy(zero_copy_only=False), np.cumsum(sizes)
+    filled = np.flatnonzero(sizes)
+    starts, usable = (ends - sizes)[filled], np.zeros(len(sizes), bool)
+    if len(filled):
+        with np.errstate(invalid="ignore", divide="ignore"):
+            largest = np.maximum.reduceat(np.abs(values), starts)
+            values = values / np.repeat(largest, sizes[filled])
+            values = values / np.repeat(np.sqrt(np.add.reduceat(values * values, starts)), sizes[filled])
+        usable[filled] = np.isfinite(largest) & (largest > 0)
+    packed = values.tobytes()
+    return pa.array([packed[8 * (end - size) : 8 * end] if ok else None for end, size, ok in zip(ends.tolist(), sizes.tolist(), usable.tolist(), strict=True)], pa.binary())
 
 
 def cells(min_cosine: float):
     """A column function: unit vector in, the (block, cell, whether at home) it takes part in out."""
 
-    @F.arrow_udf("array<struct<block:int,cell:string,home:boolean>>")
+    @F.arrow_udf("array<struct<block:int,cell:bigint,home:boolean>>")
     def place(column: pa.Array) -> pa.Array:
-        out = []
-        for vector in column.to_pylist():
-            turned = rotate(np.frombuffer(vector, np.float64)[None])[0]
-            reach = np.sqrt(block_budget(len(turned), min_cosine))
-            own = []
-            for block, part in enumerate(turned.reshape(BLOCKS, -1)):
-                at = part[:CELL_AXES] / (2 * reach)
-                home = np.floor(at)
-                # With cells two reaches wide, only the nearer neighbour on each axis is within reach.
-                near = home + np.where(at - home < 0.5, -1, 1)
-                for choice in range(1 << CELL_AXES):
-                    cell = [near[a] if choice >> a & 1 else home[a] for a in range(CELL_AXES)]
-                    own.append({"block": block, "cell": ":".join(f"{c:.0f}" for c in cell), "home": choice == 0})
-            out.append(own)
-        return pa.array(out, pa.list_(pa.struct([("block", pa.int32()), ("cell", pa.string()), ("home", pa.bool_())])))
+        kind = pa.struct([("block", pa.int32()), ("cell", pa.int64()), ("home", pa.bool_())])
+        widths = pc.binary_length(column).to_numpy()
+        choices = 1 << CELL_AXES
+        found = np.zeros((len(column), BLOCKS, choices), np.int64)
+        for width in np.unique(widths):
+            rows = np.flatnonzero(widths == width)
+            turned = rotate(_matrix(column.take(pa.array(rows))))
+            reach = np.sqrt(block_budget(turned.shape[1], min_cosine))
+            at = turned.reshape(len(rows), BLOCKS, -1)[:, :, :CELL_AXES] / (2 * reach)
+            home = np.floor(at)
+            # With cells two reaches wide, only the nearer neighbour on each axis is within reach.
+            near = home + np.where(at - home < 0.5, -1, 1)
+            for choice in range(choices):
+                for axis in range(CELL_AXES):
+                    own = near if choice >> axis & 1 else home
+                    found[rows, :, choice] = found[rows, :, choice] * (1 << 16) + own[:, :, axis].astype(np.int64)
+        blocks = np.broadcast_to(np.arange(BLOCKS, dtype=np.int32)[:, None], found.shape)
+        at_home = np.broadcast_to(np.arange(choices) == 0, found.shape)
+        structs = pa.StructArray.from_arrays([pa.array(blocks.ravel()), pa.array(found.ravel()), pa.array(at_home.ravel())], fields=list(kind))
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(column) + 1, dtype=np.int32) * BLOCKS * choices), structs)
 
     return place
 
 
+def join_groups(group: np.ndarray, linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Groups, each named by its first member, after linking ``rows`` with ``columns`` where ``linked`` is true."""
+    while True:
+        left, right = group[rows], group[columns]
+        for_left = np.minimum(left, np.where(linked, right, len(group)).min(1))
+        for_right = np.minimum(right, np.where(linked, left[:, None], len(group)).min(0))
+        if (for_left == left).all() and (for_right == right).all():
+            return group
+        group = group.copy()
+        np.minimum.at(group, left, for_left)
+        np.minimum.at(group, right, for_right)
+        while (group[group] != group).any():
+            group = group[group]
+
+
 def compare_tile(table: pa.Table, min_cosine: float) -> pa.Table:
     """Per vector at home in the tile: how many others it is linked with here, and a link that leads to its group."""
     table = table.combine_chunks()
-    vectors, nodes = _matrix(table["vector"]), table["node"].to_pylist()
-    part, weight = table["part"].to_numpy(), table["copies"].to_numpy().astype(np.float64)
-    home = np.flatnonzero(table["home"].to_numpy())
-    block = table["block"][0].as_py()
-    linked = vectors[home] @ vectors.T >= min_cosine
-    linked[np.arange(len(home)), home] = False
-    if table["i"][0].as_py() != table["j"][0].as_py():
-        linked &= part[home][:, None] != part
-    label = np.arange(len(nodes))
-    while linked.any():
-        moved = label.copy()
-        moved[home] = np.minimum(moved[home], np.where(linked, label, len(label)).min(1))
-        moved = np.minimum(moved, np.where(linked, moved[home][:, None], len(label)).min(0))
-        if (moved == label).all():
-            break
-        label = moved
-    counted = linked
-    if linked.any():
-        turned = rotate(vectors).reshape(len(vectors), BLOCKS, -1)
-        budget = block_budget(turned.shape[1] * turned.shape[2], min_cosine)
+    vectors, nodes = _matrix(table["vector"]), table["node"]
+    part, weight = table["part"].to_numpy(), table["copies"].to_numpy()
+    block, across = table["block"][0].as_py(), table["i"][0].as_py() != table["j"][0].as_py()
+    group, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    at_home = np.flatnonzero(table["home"].to_numpy())
+    for start in range(0, len(at_home), STRIP_ROWS):
+        rows = at_home[start : start + STRIP_ROWS]
+        linked = vectors[rows] @ vectors.T >= min_cosine
+        linked[np.arange(len(rows)), rows] = False
+        # Few rows have links at all; the rest of the work is for them.
+        own, others = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+        linked, rows = linked[np.ix_(own, others)], rows[own]
+        if across:
+            linked &= part[rows][:, None] != part[others]
+        if not linked.any():
+            continue
+        group = join_groups(group, linked, rows, others)
+        left, right = (rotate(vectors[x]).reshape(len(x), BLOCKS, -1) for x in (rows, others))
+        budget = block_budget(left.shape[1] * left.shape[2], min_cosine)
         for k in range(block + 1):
-            own = turned[:, k]
-            length = (own * own).sum(1)
-            close = length[home][:, None] + length - 2 * (own[home] @ own.T) <= budget
-            counted = counted & (close if k == block else ~close)
-    links = np.zeros(len(nodes), np.int64)
-    links[home] = (counted @ weight).astype(np.int64)
-    told = np.flatnonzero((links > 0) | (label != np.arange(len(label))))
-    return pa.table({
-        "node": pa.array([nodes[i] for i in told], pa.string()),
-        "links": pa.array(links[told]),
-        "other": pa.array([nodes[i] for i in label[told]], pa.string()),
-    })
+            a, b = left[:, k], right[:, k]
+            close = (a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * (a @ b.T) <= budget
+            linked &= close if k == block else ~close
+        links[rows] = linked @ weight[others]
+    told = pa.array(np.flatnonzero((links > 0) | (group != np.arange(len(group)))))
+    return pa.table({"node": nodes.take(told), "links": pa.array(links).take(told), "other": nodes.take(pa.array(group).take(told))})
 
 
 def near_vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:

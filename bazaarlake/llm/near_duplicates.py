@@ -127,8 +127,8 @@ def token_load(sets: DataFrame) -> np.ndarray:
         for batch in batches:
             if batch.num_rows:
                 load += np.bincount((_tokens(batch.column(0)) >> np.uint64(64 - LOAD_BITS)).astype(np.int64).ravel(), minlength=len(load))
-        # Values seen once or twice in a task are as rare as can be.
-        at = np.flatnonzero(load > 2)
+        # Only values far more common than others matter, however much a task has read.
+        at = np.flatnonzero(load > 8 + 4 * load.mean())
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(load[at])], ["bucket", "n"])
 
     found = sets.select("signature").mapInArrow(count, "bucket int, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()

@@ -24,8 +24,9 @@ from bazaarlake.sources.tables import read_table
 WINDOW = 96
 UNITS = 12
 
-# Training uses at most so many documents a language, and so many windows of each.
+# Training uses at most so many documents a language, so many in all, and so many windows of each.
 SAMPLE_DOCUMENTS = 1000
+SAMPLE_ROWS = 50_000
 SAMPLE_WINDOWS = 4
 STEPS, BATCH, RATE = 160, 96, 0.02
 
@@ -161,13 +162,16 @@ def train(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> tuple[list[str]
     """Languages and a network learned from ``docs`` (doc_id, text, lang).
 
     Of each language the ``documents`` rows with the smallest hashes are used,
-    and a few windows spread over each text. Rows without text or language
+    and a few windows spread over each text. Rows without id, text or language
     teach nothing.
     """
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text <> '' and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    keys = docs.select("lang", "doc_id").withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents)
-    chosen = keys.select("doc_id", "lang").distinct()
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("doc_id is not null and text <> '' and lang is not null")
+    keys = docs.select("lang", "doc_id", F.xxhash64("doc_id").alias("draw")).distinct()
+    # First within parts of a language, as one language may hold most rows.
+    for part in (F.pmod("draw", F.lit(256)), F.lit(0)):
+        order = Window.partitionBy("lang", part).orderBy("draw", "doc_id")
+        keys = keys.withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents)
+    chosen = F.broadcast(keys.orderBy("place", "lang").limit(SAMPLE_ROWS).select("doc_id", "lang"))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, names = [], []

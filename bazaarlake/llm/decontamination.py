@@ -61,7 +61,7 @@ class ItemIndex:
         for _, data, offsets in slices(pa.array(texts, pa.string())):
             found, bounds = _shingles(self.hasher, data, offsets)
             self.items += [np.unique(found[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        sizes = np.array([len(i) for i in self.items])
+        sizes = np.array([len(i) for i in self.items], np.int64)
         few = np.flatnonzero((sizes > 0) & (sizes < FEW_SHINGLES))
         values = np.concatenate([np.zeros(0, np.uint64), *(self.items[i] for i in few)])
         order = np.argsort(values, kind="stable")

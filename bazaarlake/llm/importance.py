@@ -132,7 +132,8 @@ def resample(docs: DataFrame, good: DataFrame, share: float, seed: int = SEED) -
     weigh = log_weight(model_ratio(docs, good))
     scored = docs.select("doc_id", weigh(F.col("text").cast("string")).alias("log_weight"))
     scored = scored.withColumn("score", F.col("log_weight") + gumbel_noise(F.col("doc_id"), seed)).checkpoint()
-    lowest = top_threshold(scored, "score", round(share * scored.count()))
+    size = round(share * scored.count())
+    lowest = top_threshold(scored, "score", size) if size else None
     return scored.where(F.col("score") >= F.lit(lowest)).withColumn("kept", F.lit(True))
 
 

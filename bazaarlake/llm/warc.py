@@ -109,11 +109,27 @@ class Member:
         return self.at
 
 
+def _stated(digest: str | None) -> tuple[str, bytes] | None:
+    """Algorithm and value of a digest such as ``sha1:`` with base 32 or hexadecimal digits; None if it can't be checked."""
+    name, _, value = (digest or "").partition(":")
+    name = name.strip().lower().replace("-", "")
+    if name not in hashlib.algorithms_guaranteed or name.startswith("shake"):
+        return None
+    try:
+        is_hex = len(value) == 2 * hashlib.new(name).digest_size
+        return name, bytes.fromhex(value) if is_hex else base64.b32decode(value + "=" * (-len(value) % 8), casefold=True)
+    except ValueError:
+        return None
+
+
 def read_records(archive: bytes) -> Iterator[dict]:
     """The records of an archive in order, each framed by its content length.
 
-    ``intact`` tells whether the block, and the payload where it is stored,
-    have the digests that the record states.
+    Archives of other writers are read too. Only HTTP messages have a head apart
+    from their payload; the payload of other records is the whole block. What a
+    record does not state is None. ``intact`` tells whether the block, and the
+    payload where it is stored, have the digests that the record states; it is
+    None where neither can be checked.
     """
     view, at = memoryview(archive), 0
     while at < len(view):
@@ -124,20 +140,21 @@ def read_records(archive: bytes) -> Iterator[dict]:
         _, fields = member.head()
         block = member.take(int(fields["content-length"]))
         at = member.end()
-        http, _, payload = block.partition(b"\r\n\r\n")
-        stated = fields["warc-payload-digest"]
+        http, _, payload = block.partition(b"\r\n\r\n") if fields.get("content-type", "").startswith("application/http") else (b"", b"", block)
         revisit = fields["warc-type"] == "revisit"
-        length = next((int(line[15:]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")), len(payload))
+        length = next((int(line[15:]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:") and line[15:].strip().isdigit()), None)
+        digest, whole = _stated(fields.get("warc-payload-digest")), _stated(fields.get("warc-block-digest"))
+        told = [(block, whole)] if revisit else [(block, whole), (payload, digest)]
+        checks = [hashlib.new(stated[0], data).digest() == stated[1] for data, stated in told if stated]
         yield {
-            "record_id": _record_id(fields["warc-record-id"]),
+            "record_id": _record_id(fields.get("warc-record-id")),
             "record_type": fields["warc-type"],
             "target_uri": fields.get("warc-target-uri"),
             "payload": None if revisit else payload,
-            "payload_bytes": length,
-            "payload_digest": base64.b32decode(stated.removeprefix("sha1:")).hex(),
+            "payload_bytes": length if revisit else len(payload),
+            "payload_digest": digest[1].hex() if digest else None,
             "refers_to": _record_id(fields.get("warc-refers-to")),
-            "intact": fields["warc-block-digest"] == _base32(hashlib.sha1(block).digest())
-            and (revisit or len(payload) == length and stated == _base32(hashlib.sha1(payload).digest())),
+            "intact": all(checks) if checks else None,
         }
 
 
@@ -190,7 +207,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
             for archive in batch.column(0):
                 records, size = [], 0
                 for record in read_records(archive.as_py()):
-                    size += record["payload_bytes"]
+                    size += record["payload_bytes"] or 0
                     records.append(record if payloads else record | {"payload": None})
                     if size >= ARCHIVE_BYTES:
                         yield rows(records)

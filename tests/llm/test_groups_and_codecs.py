@@ -1,6 +1,7 @@
 """Repeated passages, near duplicates, BPE, archives and the pipeline. All texts are made up for the tests."""
 
 import gzip
+import hashlib
 import os
 
 import numpy as np
@@ -86,7 +87,9 @@ def test_near_duplicates_match_brute_force(documents, monkeypatch, size, percent
     assert near_duplicates.near_duplicate_groups(documents([]), size, percent).count() == 0
 
 
-def test_near_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("tile_rows", [near_vectors.TILE_ROWS, 5])
+def test_near_vectors_match_brute_force(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(near_vectors, "TILE_ROWS", tile_rows)
     random = np.random.default_rng(3)
     rows = []
     for group in range(30):
@@ -136,6 +139,41 @@ def test_archives_round_trip(spark, tmp_path):
     assert content.count(b"WARC/1.1\r\n") == len(rows)
 
 
+def test_records_of_other_writers_are_read():
+    def record(kind, block, **fields):
+        head = {"WARC-Type": kind, "WARC-Record-ID": "<urn:uuid:1>", "Content-Length": len(block)} | {k.replace("_", "-"): v for k, v in fields.items()}
+        return gzip.compress(("WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()) + "\r\n").encode() + block + b"\r\n\r\n")
+
+    page, http = b"<p>a\r\n\r\nb</p>", b"HTTP/1.1 200 OK\r\nContent-Length: 99\r\n\r\n"
+    archive = b"".join([
+        record("warcinfo", b"software: a crawler\r\n\r\n", Content_Type="application/warc-fields"),
+        record("request", b"GET / HTTP/1.1\r\n\r\n", Content_Type="application/http; msgtype=request"),
+        record("response", http + page, Content_Type="application/http; msgtype=response"),
+        record("response", http + page, Content_Type="application/http", WARC_Payload_Digest="sha256:" + hashlib.sha256(page).hexdigest()),
+        record("response", http + page, Content_Type="application/http", WARC_Payload_Digest="sha1:" + "A" * 32),
+        record("metadata", b"", WARC_Block_Digest="unknown:1"),
+        record("revisit", b"", WARC_Refers_To="<urn:uuid:0>"),
+    ])
+    found = [(r["record_type"], r["payload"], r["payload_bytes"], r["payload_digest"], r["intact"]) for r in warc.read_records(archive)]
+    assert found == [
+        ("warcinfo", b"software: a crawler\r\n\r\n", 23, None, None), ("request", b"", 0, None, None), ("response", page, len(page), None, None),
+        ("response", page, len(page), hashlib.sha256(page).hexdigest(), True), ("response", page, len(page), "00" * 20, False),
+        ("metadata", b"", 0, None, None), ("revisit", None, None, None, None),
+    ]
+
+
+def test_archive_report_states_the_full_payload(spark, odd):
+    pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(os.path.join(odd, "pages.parquet")).collect()}
+    last = {}
+    for i, payload in pages.items():
+        if len(payload) >= 1000:
+            last[payload] = max(i, last.get(payload, i))
+    found = {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in warc.archive_report(spark, odd).collect()}
+    assert found == {
+        i: (len(p), hashlib.sha1(p).hexdigest(), *(("revisit", last[p]) if last.get(p, i) != i else ("response", None))) for i, p in pages.items()
+    }
+
+
 def test_a_damaged_record_is_told():
     record = warc.write_record("1", "http://a", b"payload")
     plain = gzip.decompress(record).replace(b"payload", b"pAyload")
@@ -149,7 +187,10 @@ def test_near_copies_go_row_by_row(spark, documents, tmp_path):
     a, b, c, d, alone, other = (words(random, 60) for _ in range(6))
     near = a + " edited"
     rows = [(1, a), (2, near), (2, b), (3, c), (3, c), (4, d), (4, d + " edited"), (None, b), (None, alone), (None, alone), (None, other), (5, ""), (6, None), (None, None), (None, None)]
-    left = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, documents(rows), str(tmp_path)).collect()]
+    docs = documents(rows).withColumnRenamed("score", "place")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    left = [(r.doc_id, r.text) for r in kept.collect()]
+    assert kept.schema == docs.schema and {r.place for r in kept.collect()} == {"x"}
     assert sum(text in (d, d + " edited") for _, text in left) == 1
     others = [row for row in left if row[0] != 4]
     assert sorted(others, key=str) == sorted([(1, a), (2, b), (3, c), (None, alone), (None, other), (5, ""), (6, None), (None, None)], key=str)

@@ -113,6 +113,7 @@ def test_importance_sample_prefers_good_text(documents):
     assert {r.doc_id for r in drawn} == {i for i, _ in good} and all(r.kept for r in drawn)
     assert importance.resample(documents([(1, None), (2, "")]), docs.limit(0), share=1.0).count() == 2
     assert importance.resample(docs.limit(0), docs, share=0.5).count() == 0
+    assert importance.resample(docs, docs, share=0.0).count() == 0
 
 
 def test_top_threshold_is_the_exact_rank(spark):
@@ -157,3 +158,4 @@ def test_contained_items_match_brute_force(spark, documents):
     left = {r.doc_id for r in decontamination.without_leaks(docs, table).collect()}
     assert left == {d for d, _ in rows} - {d for d, _ in expected}
     assert decontamination.find_leaks(docs, table.limit(0)).count() == 0
+    assert decontamination.without_leaks(docs, table.limit(0)).count() == len(rows)

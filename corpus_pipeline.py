@@ -40,10 +40,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_key"))
     groups = near_duplicate_groups(docs.select(place.alias("doc_id"), "text"))
     kept = groups.where("kept").groupBy(F.col("doc_id").alias("place")).agg(F.count("*").alias("n")).checkpoint()
-    placed = docs.withColumn("place", place)
+    placed = docs.select(place.alias("place"), F.struct("*").alias("row"))
     once = placed.join(kept.where("n = 1").select("place"), "place", "left_semi")
-    repeated = placed.join(kept.where("n > 1").select("place"), "place", "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.unionByName(repeated).select(docs.columns)
+    repeated = placed.join(kept.where("n > 1").select("place"), "place", "left_semi").dropDuplicates(["place"])
+    return once.unionByName(repeated).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

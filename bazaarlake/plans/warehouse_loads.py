@@ -15,6 +15,7 @@ from bazaarlake.operators.warehouse import BRAND, CATEGORY, SELLER
 from bazaarlake.plans.sql_text import defaulted, folded
 from bazaarlake.sources.schema import STAGING_COLUMNS, STAGING_NAMES
 from bazaarlake.sources.tables import listings, new_run_dir, read_table
+from bazaarlake.sources.typed_tables import STAR, TypedWarehouse
 from bazaarlake.sources.warehouse_store import Warehouse
 
 
@@ -106,6 +107,43 @@ ORDER BY records DESC, table_role
 """
 
 
+def warehouse_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill the typed star tables, create them anew, and list their columns with the rows before and after."""
+    load = _star(spark, tables_dir)
+    root = new_run_dir(spark, "typed_star")
+    tables = TypedWarehouse(spark, f"star_{uuid.uuid4().hex[:12]}", STAR)
+    tables.create_all(root)
+    loaded = {"staging": load.staging, "brand": load.brand, "seller": load.seller, "fulfillment": load.fulfillment, "fact": load.fact}
+    before = {role: tables.load(role, rows).count() for role, rows in loaded.items()}
+    tables.create_all(root)
+    after = {role: tables.read(role).count() for role in loaded}
+    return spark.createDataFrame(
+        [(*column, before[column[0]], after[column[0]]) for column in tables.columns()],
+        "table_role string, position int, column_name string, data_type string, required boolean, rows_before bigint, rows_after bigint",
+    )
+
+
+_STAR_COLUMNS = """
+  ('staging', 'row_index bigint, id bigint, name string, description string, original_price decimal(15;2), price decimal(15;2),
+    fulfillment_type string, brand string, review_count int, rating_average decimal(3;2), favourite_count int, pay_later boolean,
+    current_seller string, date_created int, number_of_images int, vnd_cashback int, has_video boolean, category string, quantity_sold int'),
+  ('brand', 'brand_id bigint required, brand_name string required, created_date timestamp'),
+  ('seller', 'seller_id bigint required, seller_name string required, created_date timestamp'),
+  ('fulfillment', 'fulfillment_id bigint required, fulfillment_type string required, description string, created_date timestamp'),
+  ('fact', 'fact_id bigint required, product_id bigint required, brand_id bigint required, seller_id bigint required,
+    fulfillment_id bigint required, price decimal(15;2) required, quantity_sold int, rating_average decimal(3;2), review_count int,
+    created_date timestamp')
+"""
+
+WAREHOUSE_REBUILD_SQL = f"""
+SELECT table_role, CAST(position AS INTEGER) AS position, part[1] AS column_name, replace(part[2], ';', ',') AS data_type,
+  len(part) = 3 AS required, records AS rows_before, 0 AS rows_after
+FROM (SELECT table_role, unnest(range(1, len(c) + 1)) AS position, string_split(trim(unnest(c), E' \\n'), ' ') AS part
+      FROM (SELECT table_role, string_split(columns, ',') AS c FROM (VALUES {_STAR_COLUMNS}) t(table_role, columns)))
+JOIN ({WAREHOUSE_ROW_COUNTS_SQL}) USING (table_role)
+"""
+
+
 def load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status line per star table after a load."""
     return _star(spark, tables_dir).status

@@ -14,9 +14,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-STAR_TABLES = ("staging", "dim_brand", "dim_seller", "dim_fulfillment", "fact_product_stats")
-SNOWFLAKE_TABLES = ("dim_brand", "dim_seller", "dim_category", "dim_product", "dim_fulfillment", "fact_product_sales")
-
 
 class Warehouse:
     """Paths and read/write helpers for the warehouse tables."""

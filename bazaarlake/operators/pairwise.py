@@ -150,11 +150,10 @@ def grid_pair_map(
     )
     rb = _cell_blocks(r, ref_cols, block_size, 29)
     offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product((-1, 0, 1), repeat=len(feats))])
-    near = qb.select(
-        "_qc", "_qs", "q",
-        F.explode(offsets).alias("_off"),
-    ).select("_qs", "q", F.zip_with("_qc", "_off", lambda a, b: a + b).alias("_cell"))
-    pairs = near.join(rb, on="_cell", how="inner")
+    # Most adjacent cells are empty: find the pairs by key, then add the points.
+    near = qb.select("_qc", "_qs", F.explode(offsets).alias("_off"))
+    near = near.select("_qc", "_qs", F.zip_with("_qc", "_off", lambda a, b: a + b).alias("_cell"))
+    pairs = near.join(rb.select("_cell", "_sub"), on="_cell").join(qb, on=["_qc", "_qs"]).join(rb, on=["_cell", "_sub"])
     slots = max(1, query.sparkSession.sparkContext.defaultParallelism)
     pairs = pairs.repartition(4 * slots)
     q_names, r_names = list(query_cols), list(ref_cols)

@@ -147,17 +147,15 @@ def silhouette_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def k_select(points: DataFrame, ks=K_RANGE):
-    """K-Means for every k with its exact silhouette; the best k (lowest on ties)."""
-    results = []
-    labellings = {}
-    for k in ks:
-        labelled, _ = clustering.kmeans(points, Z, k)
-        labelled = labelled.cache()
-        s = clustering.silhouette(labelled, Z, "cluster").first().silhouette
-        results.append((k, s))
-        labellings[k] = labelled
+    """K-Means for every k with its exact silhouette; the best k (lowest on ties).
+
+    All silhouettes come from one pass over the distances.
+    """
+    labels = {k: clustering.fit_kmeans(points, Z, k)[0] for k in ks}
+    found = clustering.silhouettes(points.select(*Z, "row_index", *[c.alias(f"k{k}") for k, c in labels.items()]), Z, {f"k{k}": k for k in ks})
+    results = [(k, found[f"k{k}"]) for k in ks]
     best = max(results, key=lambda t: (t[1] if t[1] is not None else -2.0, -t[0]))[0]
-    return results, best, labellings
+    return results, best, {k: points.withColumn("cluster", label) for k, label in labels.items()}
 
 
 def select_k(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ brute-force NumPy on small inputs."""
 import numpy as np
 import pytest
 
-from bazaarlake.operators.clustering import dbscan, kmeans, silhouette, silhouette_sampled
+from bazaarlake.operators.clustering import dbscan, kmeans, silhouette, silhouette_sampled, silhouettes
 from bazaarlake.operators.neighbors import k_distances, k_distances_approx, k_distances_blocked, knn
 
 LINE = [0.0, 1.0, 2.0, 3.0, 4.0, 10.0]
@@ -104,16 +104,40 @@ def _brute_dbscan(x, eps, min_samples):
     return lab, core
 
 
-def test_dbscan_matches_brute_force(spark):
-    rng = np.random.default_rng(7)
-    x = np.vstack([rng.normal(0, 0.3, (40, 2)), rng.normal(3, 0.3, (40, 2)), rng.uniform(-3, 6, (15, 2))])
-    x = np.round(x, 2)
+def _clusters(rng):
+    return np.vstack([rng.normal(0, 0.3, (40, 2)), rng.normal(3, 0.3, (40, 2)), rng.uniform(-3, 6, (15, 2))])
+
+
+def _core_with_outliers(rng):
+    return np.vstack([rng.normal(0, 0.2, (300, 2)), rng.normal(1.6, 0.1, (60, 2)), rng.uniform(-400, 400, (40, 2)), [[0.9, 0.9]] * 5])
+
+
+@pytest.mark.parametrize("make,eps", [(_clusters, 0.4), (_clusters, 0.15), (_core_with_outliers, 0.5), (_core_with_outliers, 0.1)])
+def test_dbscan_matches_brute_force(spark, make, eps):
+    x = np.round(make(np.random.default_rng(7)), 2)
     df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "row_index bigint, x double, y double")
-    lab, core = _brute_dbscan(x, 0.4, 5)
-    for blocked_below in (10**9, 0):
-        got = {r.row_index: (r.dbscan_cluster, r.is_core) for r in dbscan(df, ["x", "y"], 0.4, 5, blocked_below=blocked_below).collect()}
-        assert [got[i][0] for i in range(len(x))] == list(lab)
-        assert [got[i][1] for i in range(len(x))] == list(core)
+    lab, core = _brute_dbscan(x, eps, 5)
+    got = {r.row_index: (r.dbscan_cluster, r.is_core) for r in dbscan(df, ["x", "y"], eps, 5).collect()}
+    assert [got[i] for i in range(len(x))] == list(zip(lab, core))
+
+
+def test_silhouettes_of_several_labellings_equal_numpy(spark):
+    rng = np.random.default_rng(11)
+    x = np.vstack([np.round(rng.normal(0, 1, (90, 2)), 1), [[9.0, 9.0]] * 3])
+    labels = {"few": rng.integers(0, 2, 93), "many": rng.integers(0, 5, 93), "one": np.zeros(93, int)}
+    labels["many"][0] = 6  # alone in its cluster, and label 5 stays unused
+    rows = [(i, float(a), float(b), *(int(c[i]) for c in labels.values())) for i, (a, b) in enumerate(x)]
+    df = spark.createDataFrame(rows, "row_index bigint, x double, y double, few int, many int, one int")
+    found = silhouettes(df, ["x", "y"], {"few": 2, "many": 7, "one": 1})
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    for name in ("few", "many"):
+        own, scores = labels[name], []
+        for i in range(93):
+            mean = {c: d[i, own == c].sum() / max((own == c).sum() - (c == own[i]), 1) for c in set(own)}
+            a, b = mean.pop(own[i]), min(m for c, m in mean.items() if c != own[i])
+            scores.append((b - a) / max(a, b) if (own == own[i]).sum() > 1 and max(a, b) else 0.0)
+        assert found[name] == pytest.approx(np.mean(scores), abs=1e-9)
+    assert found["one"] is None
 
 
 def test_knn_ties_go_to_lower_id(spark):

@@ -30,6 +30,14 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def release_cached_tables(request):
+    """All tests share one session; what a test leaves cached goes when it ends."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def sf_small() -> str:
     return os.path.join(data_root(), "sf0.01")

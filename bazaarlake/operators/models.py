@@ -1,16 +1,16 @@
 """Revenue regressors and rating-class classifiers.
 
-Tree ensembles and least squares are MLlib estimators; the networks and
-the kernel machines (approximated with random Fourier features) use the
+Tree ensembles and least squares are MLlib estimators; the networks use the
 data-parallel trainer, which makes a few passes over the data instead of
-one Spark job per optimiser step; k-NN is an
-exact blocked neighbour join.  Every model function takes the training and
+one Spark job per optimiser step; the kernel machines are fitted on landmark
+features; k-NN is an exact blocked neighbour join.  Every model function takes the training and
 test rows (``row_index``, the eight features and the target) and returns one
 row per test row: row_index, actual, prediction.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from bazaarlake.functions.measures import RATING_CLASSES
-from bazaarlake.operators import training
+from bazaarlake.operators import kernel_machines, training
 from bazaarlake.operators.features import SUPERVISED_FEATURES, standardize
 from bazaarlake.operators.neighbors import knn
 from bazaarlake.sources.tables import ensure_checkpoint_dir
@@ -104,25 +104,18 @@ def mlp_regress(train: DataFrame, test: DataFrame, target: str = "revenue", hidd
     return _regression_out(pred, target), params
 
 
-def svr_regress(
-    train: DataFrame, test: DataFrame, target: str = "revenue", c_reg: float = 100.0, gamma: float = 0.001,
-    n_features: int = 300, rounds: int = 30,
-):
-    """RBF support-vector regression approximated with random Fourier features."""
+def svr_regress(train: DataFrame, test: DataFrame, target: str = "revenue", c_reg: float = 100.0, gamma: float = 0.001, epsilon: float = 0.1):
+    """Support-vector regression with a Gaussian kernel on z-scored features and target."""
     tr, te = _scaled(train, test)
     mean, std = _target_scale(train, target)
-    tr = tr.withColumn("_y", (F.col(target) - mean) / std)
-    n = tr.count()
-    frozen, init = training.rff_init(len(FEATS), n_features, gamma, 1, SEED)
-    params = training.fit_data_parallel(
-        tr, FEATS, ["_y"], init, training.svr_loss(frozen, c_reg, n), rounds=rounds, lr=1e-2
-    )
+    kernel = kernel_machines.kernel_features(tr, FEATS, gamma)
+    weights = kernel_machines.fit_machines(tr.withColumn("_y", (F.col(target) - mean) / std), FEATS, ["_y"], kernel, c_reg, epsilon)
 
-    def fwd(p, x):
-        return (training.rff_map(frozen, x) @ p["w"] + p["c"])[:, 0] * std + mean
+    def fwd(w, x):
+        return kernel(x) @ w[0] * std + mean
 
-    pred = te.withColumn("prediction", _predict_udf(fwd, params)(*[F.col(c) for c in FEATS]))
-    return _regression_out(pred, target), params
+    pred = te.withColumn("prediction", _predict_udf(fwd, weights)(*[F.col(c) for c in FEATS]))
+    return _regression_out(pred, target), weights
 
 
 def _with_unique_ids(df: DataFrame) -> DataFrame:
@@ -191,32 +184,34 @@ def mlp_classify(train: DataFrame, test: DataFrame, label: str = "rating_class",
     return _class_out(pred, label), params
 
 
-def svm_classify(
-    train: DataFrame, test: DataFrame, label: str = "rating_class", c_reg: float = 1.0, n_features: int = 300, rounds: int = 30
-):
-    """Multiclass RBF SVM (one-vs-rest hinge) on random Fourier features.
+def svm_classify(train: DataFrame, test: DataFrame, label: str = "rating_class", c_reg: float = 1.0):
+    """Support-vector classification with a Gaussian kernel: one machine per pair of classes, which vote.
 
     gamma = 1 / (features x variance of all training feature values), the
-    usual scale default, measured on the z-scored training features.
+    usual scale default, measured on the z-scored training features. Equal
+    votes go to the first class.
     """
     tr, te = _scaled(train, test)
     long = tr.select(F.explode(F.array(*[F.col(c) for c in FEATS])).alias("v"))
     var = long.agg(F.var_pop("v")).first()[0] or 1.0
-    gamma = 1.0 / (len(FEATS) * var)
-    n = tr.count()
-    onehot = [(F.col(label) == c).cast("double").alias(f"_y{i}") for i, c in enumerate(CLASSES)]
-    tr = tr.select("*", *onehot)
-    frozen, init = training.rff_init(len(FEATS), n_features, gamma, len(CLASSES), SEED)
-    params = training.fit_data_parallel(
-        tr, FEATS, [f"_y{i}" for i in range(len(CLASSES))], init, training.ovr_hinge_loss(frozen, c_reg, n),
-        rounds=rounds, lr=1e-2,
-    )
-
-    def fwd(p, x):
-        return np.argmax(training.rff_map(frozen, x) @ p["w"] + p["c"], axis=1).astype(np.float64)
-
-    pred = te.withColumn("prediction", _predict_udf(fwd, params)(*[F.col(c) for c in FEATS]))
-    return _class_out(pred, label), params
+    pairs = list(itertools.combinations(range(len(CLASSES)), 2))
+    sides = [F.when(F.col(label) == CLASSES[a], 1.0).when(F.col(label) == CLASSES[b], -1.0).alias(f"_y{i}") for i, (a, b) in enumerate(pairs)]
+    kernel = kernel_machines.kernel_features(tr, FEATS, 1.0 / (len(FEATS) * var))
+    weights = kernel_machines.fit_machines(tr.select("*", *sides), FEATS, [f"_y{i}" for i in range(len(pairs))], kernel, c_reg)
+    # A class without training rows gets no votes.
+    known = {r[0] for r in tr.select(label).distinct().collect()}
+
+    def fwd(w, x):
+        first = kernel(x) @ w.T > 0
+        votes = np.zeros((len(x), len(CLASSES)))
+        for i, (a, b) in enumerate(pairs):
+            votes[:, a] += first[:, i]
+            votes[:, b] += ~first[:, i]
+        votes[:, [c not in known for c in CLASSES]] = -1
+        return np.argmax(votes, axis=1).astype(np.float64)
+
+    pred = te.withColumn("prediction", _predict_udf(fwd, weights)(*[F.col(c) for c in FEATS]))
+    return _class_out(pred, label), weights
 
 
 def knn_classify(train: DataFrame, test: DataFrame, label: str = "rating_class", k: int = 7):

@@ -1,44 +1,196 @@
 """Exact nearest neighbours: k-NN joins and k-distances.
 
-Both run on the blocked pairwise engine.  Each block pair keeps only the k
-best candidates per query point, ordered by (distance, reference id); a
-window over each query point's candidates (k per reference block) then picks
-the global k best.
+Space is split into leaves of about as many reference points each. A query
+point first searches its own leaf, which bounds how far away its k nearest can
+be, and then only the leaves that reach within that bound. Results are exact,
+and the same steps run at every size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from bazaarlake.operators.pairwise import distances, feature_matrix, grid_pair_map, grid_side, pair_map
+from bazaarlake.operators.pairwise import distances, feature_matrix, map_block_pairs
 from bazaarlake.sources.tables import ensure_checkpoint_dir
 
+LEAF_ROWS = 1024
+# Bounds what the driver holds: the cuts and boxes, and the sample they are fitted on.
+MAX_DEPTH = 14
+SAMPLE_PER_LEAF = 32
 
-def _topk_fn(feats: Sequence[str], k: int, payload: str | None):
+
+@dataclass(frozen=True)
+class SpaceSplit:
+    """Cuts of a k-d tree: node i has the children 2i + 1 (below its cut) and 2i + 2."""
+
+    depth: int
+    axis: np.ndarray
+    cut: np.ndarray
+
+    def leaf_of(self, x: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(x), dtype=np.int64)
+        rows = np.arange(len(x))
+        for _ in range(self.depth):
+            node = 2 * node + 1 + (x[rows, self.axis[node]] >= self.cut[node])
+        return node - (2**self.depth - 1)
+
+
+def split_space(points: DataFrame, feats: Sequence[str], leaf_rows: int = LEAF_ROWS) -> SpaceSplit:
+    """Cut the space of ``points`` so that leaves hold about ``leaf_rows`` of them.
+
+    The cuts are medians of a sample, at most 2^14 x 32 rows. Where a leaf ends up
+    larger, its points are searched in several blocks.
+    """
+    rows = points.count()
+    depth = min(MAX_DEPTH, max(0, math.ceil(math.log2(max(rows, 1) / leaf_rows))))
+    inner = 2**depth - 1
+    axis, cut = np.zeros(inner, dtype=np.int64), np.full(inner, np.inf)
+    if inner:
+        share = min(1.0, SAMPLE_PER_LEAF * 2**depth / rows)
+        parts = [points.select(*feats).sample(share, seed=42).toPandas().to_numpy(dtype=np.float64)]
+        for node in range(inner):
+            part, parts[node] = parts[node], None
+            if len(part) > 1 and np.ptp(part, axis=0).max() > 0:
+                axis[node] = np.argmax(np.ptp(part, axis=0))
+                v = part[:, axis[node]]
+                middle = np.partition(v, len(v) // 2)[len(v) // 2]
+                cut[node] = middle if middle > v.min() else v[v > middle].min()
+            below = part[:, axis[node]] < cut[node]
+            parts += [part[below], part[~below]]
+    return SpaceSplit(depth, axis, cut)
+
+
+def _placed(points: DataFrame, feats: Sequence[str], split: SpaceSplit) -> DataFrame:
+    """``points`` with their leaf, ``_leaf``."""
+
+    @F.pandas_udf(LongType())
+    def leaf(*cols: pd.Series) -> pd.Series:
+        return pd.Series(split.leaf_of(np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])))
+
+    return points.withColumn("_leaf", leaf(*[F.col(f) for f in feats])).checkpoint()
+
+
+def box_distances(x: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least and greatest distance that a point of each box can have from each row of ``x``.
+
+    Terms are added as in ``distances``, so that rounding never puts a point of a
+    box nearer or farther than these bounds.
+    """
+    near, far = np.zeros((len(x), len(low))), np.zeros((len(x), len(low)))
+    for a in range(x.shape[1]):
+        to_low, to_high = low[None, :, a] - x[:, a, None], x[:, a, None] - high[None, :, a]
+        gap = np.maximum(np.maximum(to_low, to_high), 0.0)
+        reach = np.maximum(np.abs(to_low), np.abs(to_high))
+        near += gap * gap
+        far += reach * reach
+    return np.sqrt(near), np.sqrt(far)
+
+
+def _k_smallest(d: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the k smallest values of each row; of equal ones the first columns."""
+    if k >= d.shape[1]:
+        return np.nonzero(np.ones(d.shape, dtype=bool))
+    cut = np.partition(d, k - 1, axis=1)[:, k - 1, None]
+    keep = d <= cut
+    crowded = np.nonzero(keep.sum(axis=1) > k)[0]
+    if len(crowded):
+        less, tied = d[crowded] < cut[crowded], d[crowded] == cut[crowded]
+        keep[crowded] = less | (tied & (np.cumsum(tied, axis=1) <= k - less.sum(axis=1, keepdims=True)))
+    return np.nonzero(keep)
+
+
+def _in_pieces(points: DataFrame, rows: int, leaves: DataFrame | None = None) -> DataFrame:
+    """Split each leaf's points into pieces of about ``rows`` points."""
+    if leaves is None:
+        leaves = _piece_counts(points, rows)
+    # One row a leaf: at most 2^14.
+    sized = points.join(F.broadcast(leaves), on="_leaf")
+    return sized.withColumn("_piece", F.pmod(F.xxhash64("_id"), F.col("_pieces"))).drop("_pieces")
+
+
+def _piece_counts(points: DataFrame, rows: int) -> DataFrame:
+    return points.groupBy("_leaf").agg(F.ceil(F.count(F.lit(1)) / rows).alias("_pieces"))
+
+
+def _search(visits: DataFrame, ref: DataFrame, feats: Sequence[str], k: int, carry: str, carry_type: str) -> DataFrame:
+    """The k nearest points of leaf ``_leaf`` for each row of ``visits``, or k of each block of a large leaf."""
     feats = list(feats)
+    counts = _piece_counts(visits, LEAF_ROWS)
+    slots = 4 * visits.sparkSession.sparkContext.defaultParallelism
+    shuffle = max(slots, int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Blocks are few bytes but much work, so their number of tasks is set here.
+    queries = (
+        _in_pieces(visits, LEAF_ROWS, counts)
+        .repartition(shuffle, "_leaf", "_piece")
+        .groupBy("_leaf", "_piece")
+        .agg(F.collect_list(F.struct("_id", *feats)).alias("q"))
+    )
+    blocks = (
+        _in_pieces(ref, LEAF_ROWS)
+        .groupBy("_leaf", "_piece")
+        .agg(F.collect_list(F.struct("_id", *feats, carry)).alias("r"))
+        .drop("_piece")
+        .join(F.broadcast(counts), on="_leaf")
+        .select("_leaf", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_pieces") - 1)).alias("_piece"), "r")
+        .repartition(shuffle, "_leaf", "_piece")
+    )
 
-    def fn(q: dict, r: dict):
+    def nearest(q: dict, r: dict) -> dict:
+        order = np.argsort(r["_id"], kind="stable")
+        r = {name: values[order] for name, values in r.items()}
         d = distances(feature_matrix(q, feats), feature_matrix(r, feats))
-        kk = min(k, d.shape[1])
-        # Everything at or below each row's k-th smallest distance: k rows,
-        # plus any ties, which the final ranking orders by reference id.
-        cut = np.partition(d, kk - 1, axis=1)[:, kk - 1] if kk < d.shape[1] else d.max(axis=1)
-        qi, ri = np.nonzero(d <= cut[:, None])
-        out = {
-            "qid": q["_id"].astype(np.int64)[qi],
-            "rid": r["_id"].astype(np.int64)[ri],
-            "dist": d[qi, ri],
-        }
-        if payload is not None:
-            out["payload"] = r[payload][ri]
-        return out
-
-    return fn
+        qi, ri = _k_smallest(d, k)
+        return {"qid": q["_id"][qi], "rid": r["_id"][ri], "dist": d[qi, ri], carry: r[carry][ri]}
+
+    schema = f"qid bigint, rid bigint, dist double, {carry} {carry_type}"
+    return map_block_pairs(queries.join(blocks, on=["_leaf", "_piece"]), ["_id", *feats], ["_id", *feats, carry], nearest, schema)
+
+
+def _k_best(found: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("qid").orderBy("dist", "rid")
+    return found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def _nearest(query: DataFrame, ref: DataFrame, feats: Sequence[str], k: int, carry: str, carry_type: str, leaf_rows: int) -> DataFrame:
+    """(qid, rid, dist, carry, rank) of the k reference points nearest to each query point."""
+    ensure_checkpoint_dir(query.sparkSession)
+    feats = list(feats)
+    split = split_space(ref, feats, leaf_rows)
+    ref = _placed(ref.select("_id", *feats, carry), feats, split)
+    query = _placed(query.select("_id", *feats), feats, split)
+    home = _k_best(_search(query, ref, feats, k, carry, carry_type), k).drop("rank").checkpoint()
+
+    boxes = ref.groupBy("_leaf").agg(
+        F.count(F.lit(1)).alias("n"), *[F.min(f).alias(f"low{i}") for i, f in enumerate(feats)],
+        *[F.max(f).alias(f"high{i}") for i, f in enumerate(feats)],
+    ).toPandas()
+    leaves, full = boxes["_leaf"].to_numpy(), boxes["n"].to_numpy() >= k
+    low = boxes[[f"low{i}" for i in range(len(feats))]].to_numpy(dtype=np.float64)
+    high = boxes[[f"high{i}" for i in range(len(feats))]].to_numpy(dtype=np.float64)
+    strip = max(1, 1_000_000 // max(1, len(leaves)))
+
+    def other_leaves(batches):
+        for batch in batches:
+            for start in range(0, len(batch), strip):
+                rows = batch.iloc[start : start + strip]
+                near, far = box_distances(rows[feats].to_numpy(dtype=np.float64), low, high)
+                # A leaf of k points or more has k within its farthest corner.
+                bound = np.fmin(rows["_bound"].to_numpy(dtype=np.float64), np.min(far[:, full], axis=1, initial=np.inf))
+                qi, li = np.nonzero((near <= bound[:, None]) & (leaves[None, :] != rows["_leaf"].to_numpy()[:, None]))
+                yield rows.iloc[qi][["_id", *feats]].assign(_leaf=leaves[li])
+
+    bounds = home.groupBy(F.col("qid").alias("_id")).agg(F.when(F.count(F.lit(1)) >= k, F.max("dist")).alias("_bound"))
+    schema = "_id bigint, " + "".join(f"`{f}` double, " for f in feats) + "_leaf bigint"
+    visits = query.join(bounds, on="_id", how="left").mapInPandas(other_leaves, schema).checkpoint()
+    return _k_best(home.unionByName(_search(visits, ref, feats, k, carry, carry_type)), k)
 
 
 def knn(
@@ -48,127 +200,27 @@ def knn(
     k: int,
     payload: str | None = None,
     payload_type: str = "double",
-    blocked_below: int = 100_000,
-    grid_dims: int = 3,
+    leaf_rows: int = LEAF_ROWS,
 ) -> DataFrame:
     """The k nearest reference rows of every query row.
 
-    ``query`` and ``ref`` carry ``_id`` and the feature columns; ``ref`` may
-    carry a ``payload`` column (a target).  Ties in distance go to the lower
-    reference id.  Returns (qid, rank, rid, dist[, payload]).
+    ``query`` and ``ref`` carry a unique ``_id`` and the features, which are
+    finite doubles; ``ref`` may carry a ``payload`` column (a target). Equal
+    distances go to the lower reference id. Returns (qid, rank, rid, dist[,
+    payload]), fewer than k rows a query only where ``ref`` has fewer.
 
-    Small reference sets compare every block with every block.  Larger ones
-    first bound each query's k-th distance from Z-order partitions, then
-    search a grid over the ``grid_dims`` widest features: projecting onto
-    fewer features never lengthens a distance, so every reference within
-    the bound lies in the same or an adjacent projected cell, and the result
-    stays exact.
+    Equal query rows are searched once, and of equal reference rows only the k
+    lowest ids can be in a result, so repeated values cost little.
     """
     feats = list(feats)
-    ref_cols = ["_id", *feats] + ([payload] if payload else [])
-    schema = "qid bigint, rid bigint, dist double" + (f", payload {payload_type}" if payload else "")
-    fn = _topk_fn(feats, k, payload)
-    if ref.count() < blocked_below:
-        cands = pair_map(query, ref, ["_id", *feats], ref_cols, fn, schema)
-    else:
-        cands = _knn_grid(query, ref, feats, k, ref_cols, fn, schema, grid_dims)
-    w = Window.partitionBy("qid").orderBy("dist", "rid")
-    return cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-
-
-def _knn_bound(query: DataFrame, ref: DataFrame, feats: Sequence[str], k: int, chunk: int = 2048, seed: int = 42) -> DataFrame:
-    """(_id, _r): an upper bound of each query row's k-th reference distance,
-    from exact search inside Z-order range partitions of query and
-    reference rows together; NULL where a partition held fewer than k
-    references."""
-    feats = list(feats)
-    both = query.select("_id", *feats, F.lit(True).alias("_is_q")).unionByName(
-        ref.select("_id", *feats, F.lit(False).alias("_is_q"))
-    )
-    n = both.count()
-    parts = max(1, -(-n // chunk))
-    rng = np.random.default_rng(seed)
-    rot, _ = np.linalg.qr(rng.normal(size=(len(feats), len(feats))))
-    proj = [sum(F.col(f) * float(rot[i, j]) for i, f in enumerate(feats)) for j in range(len(feats))]
-    projected = both.select("_id", *feats, "_is_q", *[p.alias(f"_p{j}") for j, p in enumerate(proj)])
-    ext = projected.agg(*[F.min(f"_p{j}").alias(f"lo{j}") for j in range(len(feats))],
-                        *[F.max(f"_p{j}").alias(f"hi{j}") for j in range(len(feats))]).first()
-    bits = max(1, min(15, 60 // len(feats)))
-    top = float(2**bits - 1)
-    q = [
-        (F.col(f"_p{j}") - float(ext[f"lo{j}"])) * (top / (float(ext[f"hi{j}"] - ext[f"lo{j}"]) or 1.0))
-        for j in range(len(feats))
-    ]
-    keyed = projected.withColumn("_z", _zorder_key(q, bits)).repartitionByRange(parts, "_z", "_id")
-
-    def local(batches, feats=feats, k=k):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        is_q = pdf["_is_q"].to_numpy(dtype=bool)
-        if not is_q.any():
-            return
-        x = pdf[feats].to_numpy(dtype=np.float64)
-        qx, rx = x[is_q], x[~is_q]
-        ids = pdf["_id"].to_numpy(dtype=np.int64)[is_q]
-        if len(rx) < k:
-            yield pd.DataFrame({"_id": ids, "_r": np.full(len(ids), np.nan)})
-            return
-        d = distances(qx, rx)
-        yield pd.DataFrame({"_id": ids, "_r": np.partition(d, k - 1, axis=1)[:, k - 1]})
-
-    return keyed.select("_id", *feats, "_is_q").mapInPandas(local, "_id bigint, _r double")
-
-
-def _knn_grid(query, ref, feats, k, ref_cols, fn, schema, grid_dims, level_ratio: float = 4.0, max_levels: int = 6):
-    spark = query.sparkSession
-    ensure_checkpoint_dir(spark)
-    spread = ref.agg(*[F.stddev_pop(f).alias(f) for f in feats]).first()
-    cell_feats = sorted(feats, key=lambda f: -(spread[f] or 0.0))[:grid_dims]
-    box = ref.agg(*[(F.max(f) - F.min(f)).alias(f) for f in feats]).first()
-    diagonal = float(np.sqrt(sum(float(box[f] or 0.0) ** 2 for f in feats))) or 1.0
-    bound = _knn_bound(query, ref, feats, k)
-    # Query ids are unique; bounds missing (too few references nearby)
-    # fall back to a radius that covers every reference.
-    todo = (
-        query.join(bound, on="_id", how="left")
-        .withColumn("_r", F.coalesce(F.col("_r"), F.lit(diagonal * 2)))
-        .checkpoint(eager=True)
-    )
-    span = todo.agg(F.min("_r").alias("lo"), F.max("_r").alias("hi")).first()
-    base = max(float(span.lo), float(span.hi) / level_ratio ** (max_levels - 1), 1e-12)
-    level = F.greatest(F.lit(0), F.ceil(F.log(level_ratio, F.col("_r") / F.lit(base)))).cast("int")
-    todo = todo.withColumn("_lvl", level).checkpoint(eager=True)
-    parts = []
-    for (lvl,) in todo.select("_lvl").distinct().orderBy("_lvl").collect():
-        radius = base * (level_ratio**lvl)
-        side = grid_side(ref, cell_feats, radius)
-        sel = todo.where(F.col("_lvl") == lvl).select("_id", *feats)
-        # Cells from the widest features only; the kernel measures all of them.
-        found = grid_pair_map(sel, ref, cell_feats, side, ["_id", *feats], ref_cols, fn, schema)
-        parts.append(found.checkpoint(eager=True))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _kdist_fn(feats: Sequence[str], k: int):
-    feats = list(feats)
-
-    def fn(q: dict, r: dict):
-        d = distances(feature_matrix(q, feats), feature_matrix(r, feats))
-        w = r["w"].astype(np.int64)
-        # Every weight is at least 1, so the k smallest distances of a row
-        # always reach cumulative weight k; keep those k.
-        kk = min(k, d.shape[1])
-        idx = np.argpartition(d, kk - 1, axis=1)[:, :kk] if kk < d.shape[1] else np.tile(np.arange(d.shape[1]), (d.shape[0], 1))
-        rows = np.repeat(np.arange(d.shape[0]), idx.shape[1])
-        cols = idx.reshape(-1)
-        return {"qid": q["_id"].astype(np.int64)[rows], "dist": d[rows, cols], "w": w[cols]}
-
-    return fn
+    ensure_checkpoint_dir(query.sparkSession)
+    points, members = weighted_points(query.withColumnRenamed("_id", "_row"), feats, "_row")
+    same = Window.partitionBy(*feats).orderBy("_id")
+    kept = ref.select("_id", *feats, (F.col(payload) if payload else F.lit(None).cast(payload_type)).alias("payload"))
+    kept = kept.withColumn("_copy", F.row_number().over(same)).where(F.col("_copy") <= k).drop("_copy").checkpoint()
+    found = _nearest(points, kept, feats, k, "payload", payload_type, leaf_rows)
+    out = members.join(found, members["_id"] == found["qid"]).select(F.col("_row").alias("qid"), "rank", "rid", "dist", "payload")
+    return out if payload else out.drop("payload")
 
 
 def weighted_points(df: DataFrame, feats: Sequence[str], id_col: str = "row_index") -> tuple[DataFrame, DataFrame]:
@@ -184,91 +236,26 @@ def weighted_points(df: DataFrame, feats: Sequence[str], id_col: str = "row_inde
     return pts, members
 
 
-def _kth_from_candidates(cands: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("qid").orderBy("dist").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reached = cands.withColumn("cum", F.sum("w").over(w)).where(F.col("cum") >= k)
-    return reached.groupBy("qid").agg(F.min("dist").alias("k_distance"))
-
-
-def k_distances_blocked(df: DataFrame, feats: Sequence[str], k: int = 5, id_col: str = "row_index") -> DataFrame:
-    """``k_distances`` by comparing every block of points with every other
-    (quadratic; kept as the plain reference for small inputs)."""
-    feats = list(feats)
-    pts, members = weighted_points(df, feats, id_col)
-    cands = pair_map(pts, pts, ["_id", *feats], ["_id", *feats, "w"], _kdist_fn(feats, k), "qid bigint, dist double, w bigint")
-    kd = _kth_from_candidates(cands, k)
-    return members.join(kd, members["_id"] == kd["qid"], "left").select(id_col, "k_distance")
-
-
 def k_distances(
-    df: DataFrame,
-    feats: Sequence[str],
-    k: int = 5,
-    id_col: str = "row_index",
-    level_ratio: float = 4.0,
-    max_levels: int = 6,
-    blocked_below: int = 100_000,
+    df: DataFrame, feats: Sequence[str], k: int = 5, id_col: str = "row_index", leaf_rows: int = LEAF_ROWS
 ) -> DataFrame:
     """Distance from each row to its k-th nearest row, counting itself.
 
     Rows with equal vectors are the same point with a weight; the k-th
     distance is where the cumulative weight of the sorted neighbours reaches
     k.  NULL when there are fewer than k rows.  One row per input row.
-
-    Exact, without comparing all pairs: ``k_distances_approx`` gives each
-    point an upper bound r of its k-distance, so its k nearest points lie
-    within r.  Points are bucketed by the scale of r; a bucket is searched
-    on a grid whose cells are at least r wide, where the same and adjacent
-    cells hold every point within r.  Dense regions have small r and get
-    fine grids, so the work follows local density.  Below
-    ``blocked_below`` distinct points the all-blocks search is cheaper and
-    is used instead; both are exact.
     """
-    feats = list(feats)
+    ensure_checkpoint_dir(df.sparkSession)
     pts, members = weighted_points(df, feats, id_col)
-    pts = pts.cache()
-    stats = pts.agg(F.sum("w").alias("total"), F.count(F.lit(1)).alias("n")).first()
-    if (stats.total or 0) < k:
+    pts = pts.checkpoint()
+    if (pts.agg(F.sum("w")).first()[0] or 0) < k:
         return members.select(id_col, F.lit(None).cast("double").alias("k_distance"))
-    if stats.n < blocked_below:
-        cands = pair_map(pts, pts, ["_id", *feats], ["_id", *feats, "w"], _kdist_fn(feats, k), "qid bigint, dist double, w bigint")
-        kd = _kth_from_candidates(cands, k)
-        return members.join(kd, members["_id"] == kd["qid"], "left").select(id_col, "k_distance")
-    ensure_checkpoint_dir(df.sparkSession)
-    bound = k_distances_approx(pts.withColumnRenamed("_id", "_pid_").drop("w"), feats, k, id_col="_pid_")
-    # ``pts`` rows are distinct vectors, so the bound of each is its own.
-    # A point without an estimate (its partition held fewer than k points)
-    # falls back to the bounding-box diagonal, which covers every point.
-    box = pts.agg(*[(F.max(f) - F.min(f)).alias(f) for f in feats]).first()
-    diagonal = float(np.sqrt(sum(float(box[f]) ** 2 for f in feats))) or 1.0
-    bounded = (
-        pts.join(bound.withColumnRenamed("_pid_", "_id"), on="_id")
-        .withColumn("_r", F.coalesce(F.col("k_distance"), F.lit(diagonal)))
-        .drop("k_distance")
-        .checkpoint(eager=True)
-    )
-    done = bounded.where(F.col("w") >= k).select(F.col("_id").alias("qid"), F.lit(0.0).alias("k_distance"))
-    todo = bounded.where(F.col("w") < k)
-    span = todo.agg(F.min("_r").alias("lo"), F.max("_r").alias("hi")).first()
-    results = [done]
-    if span.lo is not None:
-        # At most ``max_levels`` grids: the finest covers every radius up to
-        # ``base``, each next one is ``level_ratio`` times coarser.
-        base = max(float(span.lo), float(span.hi) / level_ratio ** (max_levels - 1), 1e-12)
-        level = F.greatest(F.lit(0), F.ceil(F.log(level_ratio, F.col("_r") / F.lit(base)))).cast("int")
-        todo = todo.withColumn("_lvl", level).cache()
-        for (lvl,) in todo.select("_lvl").distinct().orderBy("_lvl").collect():
-            radius = base * (level_ratio**lvl)
-            query = todo.where(F.col("_lvl") == lvl).select("_id", *feats)
-            side = grid_side(pts, feats, radius)
-            cands = grid_pair_map(
-                query, pts, feats, side, ["_id", *feats], ["_id", *feats, "w"],
-                _kdist_fn(feats, k), "qid bigint, dist double, w bigint",
-            )
-            results.append(_kth_from_candidates(cands, k).checkpoint(eager=True))
-    kd = results[0]
-    for extra in results[1:]:
-        kd = kd.unionByName(extra)
+    # A point of k rows or more has its k-th row at distance 0.
+    repeated = pts.where(F.col("w") >= k).select(F.col("_id").alias("qid"), F.lit(0.0).alias("k_distance"))
+    found = _nearest(pts.where(F.col("w") < k), pts, feats, k, "w", "bigint", leaf_rows)
+    up_to = Window.partitionBy("qid").orderBy("rank")
+    reached = found.withColumn("rows", F.sum("w").over(up_to)).where(F.col("rows") >= k)
+    kd = repeated.unionByName(reached.groupBy("qid").agg(F.min("dist").alias("k_distance")))
     return members.join(kd, members["_id"] == kd["qid"], "left").select(id_col, "k_distance")
 
 

@@ -49,6 +49,26 @@ def _blocked(df: DataFrame, cols: Sequence[str], n_blocks: int, salt: int) -> Da
     return df.withColumn("_blk", blk).groupBy("_blk").agg(F.collect_list(F.struct(*cols)).alias("pts"))
 
 
+def map_block_pairs(
+    pairs: DataFrame, query_cols: Sequence[str], ref_cols: Sequence[str], fn: Callable[[dict, dict], dict | None], schema: str | StructType
+) -> DataFrame:
+    """Apply ``fn`` to the blocks ``q`` and ``r`` of every row, as dicts of NumPy arrays."""
+    q_names, r_names = list(query_cols), list(ref_cols)
+    out_schema = pairs.sparkSession.createDataFrame([], schema).schema
+    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType.simpleString())) for f in out_schema.fields])
+
+    def run(batches):
+        for batch in batches:
+            qcol = batch.column("q")
+            rcol = batch.column("r")
+            for i in range(batch.num_rows):
+                out = fn(_block_arrays(qcol[i], q_names), _block_arrays(rcol[i], r_names))
+                if out is not None and len(next(iter(out.values()))) > 0:
+                    yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+
+    return pairs.select("q", "r").mapInArrow(run, out_schema)
+
+
 def pair_map(
     query: DataFrame,
     ref: DataFrame,
@@ -78,20 +98,7 @@ def pair_map(
     # explicitly, since adaptive execution would coalesce them by bytes.
     slots = max(1, query.sparkSession.sparkContext.defaultParallelism)
     pairs = pairs.repartition(min(bq * br, 4 * slots), "_qb", "_rb")
-    q_names, r_names = list(query_cols), list(ref_cols)
-    out_schema = pairs.sparkSession.createDataFrame([], schema).schema
-    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType.simpleString())) for f in out_schema.fields])
-
-    def run(batches):
-        for batch in batches:
-            qcol = batch.column("q")
-            rcol = batch.column("r")
-            for i in range(batch.num_rows):
-                out = fn(_block_arrays(qcol[i], q_names), _block_arrays(rcol[i], r_names))
-                if out is not None and len(next(iter(out.values()))) > 0:
-                    yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
-
-    return pairs.select("q", "r").mapInArrow(run, out_schema)
+    return map_block_pairs(pairs, query_cols, ref_cols, fn, schema)
 
 
 def _arrow_type(simple: str):
@@ -156,33 +163,4 @@ def grid_pair_map(
     pairs = near.join(rb.select("_cell", "_sub"), on="_cell").join(qb, on=["_qc", "_qs"]).join(rb, on=["_cell", "_sub"])
     slots = max(1, query.sparkSession.sparkContext.defaultParallelism)
     pairs = pairs.repartition(4 * slots)
-    q_names, r_names = list(query_cols), list(ref_cols)
-    out_schema = pairs.sparkSession.createDataFrame([], schema).schema
-    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType.simpleString())) for f in out_schema.fields])
-
-    def run(batches):
-        for batch in batches:
-            qcol = batch.column("q")
-            rcol = batch.column("pts")
-            for i in range(batch.num_rows):
-                out = fn(_block_arrays(qcol[i], q_names), _block_arrays(rcol[i], r_names))
-                if out is not None and len(next(iter(out.values()))) > 0:
-                    yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
-
-    return pairs.select("q", "pts").mapInArrow(run, out_schema)
-
-
-def grid_side(points: DataFrame, feats: Sequence[str], radius: float, target: int = 256, steps: int = 8) -> float:
-    """Cell side for a radius search: at least ``radius`` (so adjacent cells
-    hold every neighbour), doubled while cells average fewer than
-    ``target`` points.  One aggregation counts the cells at every size."""
-    sides = [radius * 2**j for j in range(steps)]
-    cells = [
-        F.count_distinct(F.array(*[F.floor(F.col(f) / F.lit(sd)) for f in feats])).alias(f"c{j}")
-        for j, sd in enumerate(sides)
-    ]
-    row = points.agg(F.count(F.lit(1)).alias("n"), *cells).first()
-    for j, sd in enumerate(sides):
-        if row.n / max(1, row[f"c{j}"]) >= target:
-            return sd
-    return sides[-1]
+    return map_block_pairs(pairs.withColumnRenamed("pts", "r"), query_cols, ref_cols, fn, schema)

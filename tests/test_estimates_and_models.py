@@ -68,22 +68,3 @@ def test_feature_importances_sum_to_one(spark, tiny):
     assert [r[0] for r in ranked] == list(range(1, 9))
     assert sum(r[2] for r in ranked) == pytest.approx(1.0, abs=1e-9)
     assert all(r[2] >= 0 for r in ranked)
-
-
-def test_grid_knn_equals_blocked_knn(spark):
-    import numpy as np
-
-    from bazaarlake.operators.neighbors import knn
-
-    rng = np.random.default_rng(4)
-    cols = [f"f{i}" for i in range(6)]
-    x = np.round(np.vstack([rng.normal(0, 1, (300, 6)), rng.normal(4, 0.3, (200, 6))]), 1)
-    t = rng.normal(size=len(x))
-    rows = [(i, *map(float, x[i]), float(t[i])) for i in range(len(x))]
-    df = spark.createDataFrame(rows, "_id bigint, " + ", ".join(f"{c} double" for c in cols) + ", t double")
-    picked = [int(i) for i in rng.choice(len(x), 100, replace=False)]
-    query = df.where(df["_id"].isin(picked)).select("_id", *cols)
-    ref = df.where(~df["_id"].isin(picked))
-    plain = knn(query, ref, cols, 5, "t").select("qid", "rank", "rid", "dist").collect()
-    grid = knn(query, ref, cols, 5, "t", blocked_below=0).select("qid", "rank", "rid", "dist").collect()
-    assert sorted(plain) == sorted(grid)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from bazaarlake.operators.clustering import dbscan, kmeans, silhouette, silhouette_sampled, silhouettes
-from bazaarlake.operators.neighbors import k_distances, k_distances_approx, k_distances_blocked, knn
+from bazaarlake.operators.neighbors import _k_smallest, k_distances, k_distances_approx, knn
 
 LINE = [0.0, 1.0, 2.0, 3.0, 4.0, 10.0]
 
@@ -172,12 +172,57 @@ def test_k_distance_estimates_bound_the_exact_values(spark):
     assert np.mean(a <= 1.1 * e + 1e-12) >= 0.9
 
 
-def test_grid_k_distances_equal_the_blocked_search(spark):
-    rng = np.random.default_rng(9)
-    x = np.round(np.vstack([rng.normal(0, 0.05, (200, 2)), rng.normal(3, 1.0, (150, 2)), rng.uniform(-20, 20, (20, 2))]), 3)
-    x = np.vstack([x, x[:30]])
-    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "row_index bigint, x double, y double")
-    grid = sorted((r.row_index, r.k_distance) for r in k_distances(df, ["x", "y"], 5, blocked_below=0).collect())
-    plain = sorted((r.row_index, r.k_distance) for r in k_distances_blocked(df, ["x", "y"], 5).collect())
-    assert [g[0] for g in grid] == [p[0] for p in plain]
-    assert [g[1] for g in grid] == pytest.approx([p[1] for p in plain], abs=1e-12)
+def _uneven_points(rng, dims):
+    """Dense and loose groups, far outliers, repeated rows and one value held by a third of all rows."""
+    x = np.vstack([
+        rng.normal(0, 0.05, (200, dims)), rng.normal(3, 1.0, (150, dims)), rng.uniform(-400, 400, (20, dims)),
+        np.full((200, dims), 1.5),
+    ])
+    x = np.round(np.vstack([x, x[:30]]), 2)
+    return x[rng.permutation(len(x))]
+
+
+def _all_distances(x, y):
+    return np.sqrt(sum((x[:, None, a] - y[None, :, a]) ** 2 for a in range(x.shape[1])))
+
+
+@pytest.mark.parametrize("leaf_rows", [16, 100, 1024])
+def test_k_distances_equal_brute_force(spark, leaf_rows):
+    x = _uneven_points(np.random.default_rng(9), 2)
+    df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "row_index bigint, x double, y double")
+    got = {r.row_index: r.k_distance for r in k_distances(df, ["x", "y"], 5, leaf_rows=leaf_rows).collect()}
+    want = np.sort(_all_distances(x, x), axis=1)[:, 4]
+    assert [got[i] for i in range(len(x))] == pytest.approx(list(want), abs=1e-12)
+
+
+@pytest.mark.parametrize("leaf_rows", [16, 1024])
+def test_knn_equals_brute_force(spark, leaf_rows):
+    rng = np.random.default_rng(4)
+    x = _uneven_points(rng, 3)
+    q, r = x[:150], x[150:]
+    cols = ["a", "b", "c"]
+    schema = "_id bigint, a double, b double, c double"
+    query = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(q)], schema)
+    ref = spark.createDataFrame([(i, *map(float, v), float(i) / 2) for i, v in enumerate(r)], schema + ", t double")
+    found = knn(query, ref, cols, 5, "t", leaf_rows=leaf_rows).collect()
+    d = _all_distances(q, r)
+    want = {(i, n + 1, int(j), j / 2) for i in range(len(q)) for n, j in enumerate(np.lexsort((np.arange(len(r)), d[i]))[:5])}
+    assert len(found) == len(want)
+    assert {(f.qid, f["rank"], f.rid, f.payload) for f in found} == want
+
+
+def test_knn_with_fewer_references_than_k(spark):
+    ref = spark.createDataFrame([(1, 0.0), (2, 500.0)], "_id bigint, x double")
+    query = spark.createDataFrame([(7, 1.0), (8, 400.0)], "_id bigint, x double")
+    found = knn(query, ref, ["x"], 5).collect()
+    assert {(f.qid, f["rank"], f.rid) for f in found} == {(7, 1, 1), (7, 2, 2), (8, 1, 2), (8, 2, 1)}
+    assert knn(query, ref.where("_id < 0"), ["x"], 5).count() == 0
+
+
+def test_equal_distances_yield_k_rows_a_block():
+    d = np.ones((3, 4000))
+    d[1, 3000] = 0.5
+    rows, cols = _k_smallest(d, 5)
+    assert list(np.bincount(rows)) == [5, 5, 5]
+    assert list(cols[rows == 0]) == [0, 1, 2, 3, 4]
+    assert list(cols[rows == 1]) == [0, 1, 2, 3, 3000]

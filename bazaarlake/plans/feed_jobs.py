@@ -145,14 +145,14 @@ FROM f WHERE (r - e) / 3600e6 > 24
 
 
 def feed_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """File names delivered more than once."""
-    feed = feed_files(spark, tables_dir)
+    """File names delivered more than once; bodies are compared by digest, so no text is shuffled."""
+    feed = feed_files(spark, tables_dir).withColumn("digest", F.sha2("body", 256))
     return (
         feed.groupBy("file_name")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.min_by("file_id", F.struct("received_at", "file_id")).alias("first_file_id"),
-            (F.min("body") == F.max("body")).alias("same_body"),
+            (F.min("digest") == F.max("digest")).alias("same_body"),
         )
         .where(F.col("deliveries") > 1)
     )

@@ -3,7 +3,7 @@
 Tree ensembles and least squares are MLlib estimators; the networks use the
 data-parallel trainer, which makes a few passes over the data instead of
 one Spark job per optimiser step; the kernel machines are fitted on landmark
-features; k-NN is an exact blocked neighbour join.  Every model function takes the training and
+features; k-NN is an exact neighbour join.  Every model function takes the training and
 test rows (``row_index``, the eight features and the target) and returns one
 row per test row: row_index, actual, prediction.
 """

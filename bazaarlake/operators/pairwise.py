@@ -1,12 +1,12 @@
 """Exact pairwise work in bounded blocks.
 
-Exact neighbour search, silhouettes and density reachability need distances
+Silhouettes and density reachability need distances
 between many pairs of points.  Points are hashed into blocks of at most a
 few thousand rows (``collect_list`` per block, so no group is unbounded);
 every query block is paired with every reference block through an equi-join
 on a generated block number, and one Arrow task computes the block pair's
 distance matrix with NumPy and emits only a small summary per query point
-(the k nearest, per-label sums, a count, or a spanning forest).  The work is
+(per-label sums, a count, or a spanning forest).  The work is
 quadratic by nature, but memory per task is bounded and the output is much
 smaller than the number of pairs.
 """

@@ -112,9 +112,15 @@ def fulfillment_dimension(spark: SparkSession) -> DataFrame:
 
 
 def star_fact(
-    staging: DataFrame, brand: DataFrame, seller: DataFrame, fulfillment: DataFrame, first_id: int = 0
+    staging: DataFrame,
+    brand: DataFrame,
+    seller: DataFrame,
+    fulfillment: DataFrame,
+    first_id: int = 0,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Star fact rows: one per staging row with an id, measures zero-filled.
+    """Star fact rows: one per staging row with an id, measures zero-filled,
+    after the ``carry`` columns of the staging row.
 
     ``fact_id`` comes from the row's position in its input split, so no global
     sort is needed.  It starts at ``first_id``: an append passes a number
@@ -129,6 +135,7 @@ def star_fact(
     ful = F.broadcast(fulfillment.select(F.col("fulfillment_type").alias("_ftype"), "fulfillment_id"))
     rows = rows.join(ful, on="_ftype", how="inner")
     return rows.select(
+        *carry,
         (F.monotonically_increasing_id() + first_id).alias("fact_id"),
         F.col("id").alias("product_id"),
         "brand_id",

@@ -173,8 +173,10 @@ def good_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 UPSERT_COLUMNS = ("name", "price", "quantity_sold", "rating_average", "brand", "current_seller")
 
 
-def merge_latest_by_id(base: DataFrame, records: DataFrame) -> DataFrame:
-    """Latest version of each product id.
+def merge_latest_by_id(
+    base: DataFrame, records: DataFrame, columns: tuple[str, ...] = UPSERT_COLUMNS, keys: tuple[str, ...] = ("id",)
+) -> DataFrame:
+    """Latest version of each product id, or of each combination of ``keys``.
 
     A delivered record beats the base row; among records the latest
     extraction wins, then the higher record number, then the lower file id.
@@ -182,9 +184,9 @@ def merge_latest_by_id(base: DataFrame, records: DataFrame) -> DataFrame:
     result does not depend on the order or repetition of deliveries.  It keeps
     extracted_at and record_number, by which later deliveries are ranked.
     """
-    cols = list(UPSERT_COLUMNS)
+    cols = list(columns)
     b = base.where(F.col("id").isNotNull()).select(
-        "id",
+        *keys,
         F.lit("base").alias("source"),
         F.lit(None).cast("bigint").alias("file_id"),
         *cols,
@@ -196,7 +198,7 @@ def merge_latest_by_id(base: DataFrame, records: DataFrame) -> DataFrame:
         ).alias("rank"),
     )
     r = records.where(F.col("id").isNotNull()).select(
-        "id",
+        *keys,
         F.lit("feed").alias("source"),
         "file_id",
         *cols,
@@ -210,7 +212,7 @@ def merge_latest_by_id(base: DataFrame, records: DataFrame) -> DataFrame:
     both = b.unionByName(r)
     ranking = (F.col("rank.ts").alias("extracted_at"), F.col("rank.seq").alias("record_number"))
     win = F.max_by(F.struct("source", "file_id", *cols, *ranking), F.col("rank"))
-    return both.groupBy("id").agg(win.alias("w")).select("id", "w.*")
+    return both.groupBy(*keys).agg(win.alias("w")).select(*keys, "w.*")
 
 
 def listing_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,17 +237,25 @@ FROM cand GROUP BY id
 """
 
 
-def monthly_brand_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records, mean price and revenue per export month and brand."""
-    recs = good_feed_records(spark, tables_dir)
-    valid = recs.where(
+def export_day() -> F.Column:
+    """UTC day of extraction, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds("extracted_at") / 86400).cast("int"))
+
+
+def sold_records(records: DataFrame) -> DataFrame:
+    """Records that name a product with a price and a number of units sold."""
+    return records.where(
         F.col("id").isNotNull() & F.col("name").isNotNull() & (F.col("price") > 0) & (F.col("quantity_sold") >= 0)
-    ).withColumn("brand", normalize_text(F.col("brand")))
-    # Month of extraction in UTC, independent of the session time zone.
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("extracted_at") / 86400).cast("int"))
+    )
+
+
+def brand_months(records: DataFrame) -> DataFrame:
+    """Records, mean price and revenue per export month and brand."""
     return (
-        valid.where(F.col("brand") != "")
-        .groupBy(F.trunc(day, "month").alias("month"), "brand")
+        sold_records(records)
+        .withColumn("brand", normalize_text(F.col("brand")))
+        .where(F.col("brand") != "")
+        .groupBy(F.trunc(export_day(), "month").alias("month"), "brand")
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.avg(F.col("price").cast("double")).alias("mean_price"),
@@ -254,6 +264,11 @@ def monthly_brand_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def monthly_brand_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, mean price and revenue per export month and brand."""
+    return brand_months(good_feed_records(spark, tables_dir))
+
+
 MONTHLY_BRAND_SNAPSHOT_SQL = GOOD_RECORDS_SQL + f"""
 , v AS (SELECT *, {normalized('brand')} AS nb FROM good
         WHERE id IS NOT NULL AND name IS NOT NULL AND price > 0 AND quantity_sold >= 0)

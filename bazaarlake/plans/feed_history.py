@@ -1,5 +1,5 @@
 """Jobs that follow deliveries over time: monthly summaries, the load log,
-price history, seller status and the dashboard's daily trend."""
+price history, seller status, the dashboard's daily trend and drift."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlake.functions import fold_key, normalize_text
-from bazaarlake.operators import history
+from bazaarlake.operators import drift, history
 from bazaarlake.operators import warehouse as wh_ops
+from bazaarlake.operators.cleaning import clean_listings
 from bazaarlake.operators.warehouse import BRAND, SELLER
 from bazaarlake.plans.feed_jobs import (
     GOOD_RECORDS_SQL,
@@ -20,7 +21,7 @@ from bazaarlake.plans.feed_jobs import (
     merge_latest_by_id,
     sold_records,
 )
-from bazaarlake.plans.sql_text import defaulted, folded, normalized
+from bazaarlake.plans.sql_text import CLEANED_LISTINGS, defaulted, folded, normalized
 from bazaarlake.sources import feed_csv
 from bazaarlake.sources.schema import STAGING_NAMES
 from bazaarlake.sources.tables import listings, new_run_dir, read_table
@@ -317,3 +318,32 @@ SELECT day, 100.0 * count(id) FILTER (WHERE complete) / nullif(count(id), 0) AS
   coalesce(sum(review_count) FILTER (WHERE listed), 0) AS total_reviews
 FROM days LEFT JOIN marked USING (day) GROUP BY day
 """
+
+
+def delivery_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's delivered records have moved from the listings the models learn from."""
+    records = clean_listings(good_feed_records(spark, tables_dir)).withColumn("month", F.trunc(export_day(), "month"))
+    return drift.monthly_drift(clean_listings(listings(spark, tables_dir)), records)
+
+
+_VALUES_SQL = "unnest([" + ", ".join(
+    f"{{'feature': '{c}', 'number': coalesce(CAST({c} AS DOUBLE), 0), 'text': ''}}"
+    if c in drift.NUMBERS
+    else f"{{'feature': '{c}', 'number': CAST(0 AS DOUBLE), 'text': coalesce({c}, 'nan')}}"
+    for c in drift.FEATURES
+) + "])"
+
+DELIVERY_DRIFT_REPORT_SQL = GOOD_RECORDS_SQL + f"""
+, base AS (SELECT {_VALUES_SQL} AS v FROM ({CLEANED_LISTINGS}))
+, recent AS (SELECT {_MONTH_SQL} AS month, {_VALUES_SQL} AS v FROM ({CLEANED_LISTINGS.replace("FROM listings", "FROM good")}))
+, months AS (SELECT DISTINCT month FROM recent)
+, n AS (SELECT month, v, count(*) FILTER (WHERE is_base) AS b, count(*) FILTER (WHERE NOT is_base) AS m
+        FROM (SELECT month, v, true AS is_base FROM base, months UNION ALL SELECT month, v, false FROM recent) GROUP BY month, v)
+, c AS (SELECT month, v.feature AS feature, b, m, sum(b) OVER up AS cb, sum(m) OVER up AS cm,
+          sum(b) OVER (PARTITION BY month, v.feature) AS nb, sum(m) OVER (PARTITION BY month, v.feature) AS nm
+        FROM n WINDOW up AS (PARTITION BY month, v.feature ORDER BY v.number, v.text))
+SELECT month, feature, CAST(max(nm) AS BIGINT) AS records, max(abs(cm / nm - cb / nullif(nb, 0))) AS drift,
+  CASE WHEN max(nb) > 0 THEN
+    coalesce(sum(m) FILTER (WHERE b = 0 AND (feature IN {drift.TEXTS} OR cb = 0 OR cb = nb)), 0) / max(nm) END AS unseen_share
+FROM c GROUP BY month, feature
+"""

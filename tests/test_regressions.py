@@ -79,6 +79,7 @@ def test_components_of_any_shape(spark, shape, in_one_task):
         (jobs.feed_stream_ingest, jobs.FEED_STREAM_INGEST_SQL),
         (jobs.feed_stream_brand_revenue, jobs.FEED_STREAM_BRAND_REVENUE_SQL),
         (jobs.feed_stream_warehouse_load, jobs.FEED_STREAM_WAREHOUSE_LOAD_SQL),
+        (jobs.price_drop_alerts, jobs.PRICE_DROP_ALERTS_SQL),
     ],
 )
 def test_streams_match_sql(spark, sf_small, job, sql):

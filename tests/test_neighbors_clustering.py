@@ -6,6 +6,7 @@ import pytest
 
 from bazaarlake.operators.clustering import dbscan, kmeans, silhouette, silhouette_sampled, silhouettes
 from bazaarlake.operators.neighbors import _k_smallest, k_distances, k_distances_approx, knn
+from bazaarlake.operators.pairwise import distance_sums
 
 LINE = [0.0, 1.0, 2.0, 3.0, 4.0, 10.0]
 
@@ -226,3 +227,22 @@ def test_equal_distances_yield_k_rows_a_block():
     assert list(np.bincount(rows)) == [5, 5, 5]
     assert list(cols[rows == 0]) == [0, 1, 2, 3, 4]
     assert list(cols[rows == 1]) == [0, 1, 2, 3, 3000]
+
+
+def test_distance_sums_shuffle_sums_and_no_blocks(spark):
+    rng = np.random.default_rng(5)
+    x = np.round(rng.normal(size=(300, 2)), 2) + 1000
+    x[150:] = x[:150]
+    label = np.arange(300) % 2 + 2 * (np.arange(300) < 20) * (np.arange(300) % 5)
+    rows = [(i, float(a), float(b), int(c), 1 + i % 3) for i, ((a, b), c) in enumerate(zip(x, label, strict=True))]
+    points = spark.createDataFrame(rows, "_id bigint, x double, y double, label int, w bigint")
+    sums = distance_sums(points, ["x", "y"], block_size=40)
+    plan = sums._jdf.queryExecution().sparkPlan().toString()
+    assert "CartesianProduct" in plan and "SortMergeJoin" not in plan and "Repartition" not in plan
+    found = {(r.qid, r.label): r.dsum for r in sums.collect()}
+    d, w = np.sqrt(((x[:, None] - x) ** 2).sum(2)), np.array([r[4] for r in rows])
+    for c in np.unique(label):
+        expected = d[:, label == c] @ w[label == c]
+        assert [found[i, c] for i in range(300)] == pytest.approx(expected, rel=1e-9, abs=1e-12)
+    some = points.where("_id % 7 = 0")
+    assert {(r.qid, r.label): r.dsum for r in distance_sums(points, ["x", "y"], some).collect()} == pytest.approx({k: v for k, v in found.items() if k[0] % 7 == 0})

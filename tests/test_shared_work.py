@@ -5,7 +5,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from bazaarlake.operators import clustering
 from bazaarlake.operators.pairwise import distance_sums, partial_sums
+from bazaarlake.plans import segmentation
+
+
+def _calls(monkeypatch, module, name):
+    seen, real = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *args, **kwargs: seen.append(name) or real(*args, **kwargs))
+    return seen
 
 
 def test_distance_sums_leave_a_task_once_per_point_and_label(spark):
@@ -18,3 +26,12 @@ def test_distance_sums_leave_a_task_once_per_point_and_label(spark):
     xy = rows[["x", "y"]].to_numpy()
     apart = np.sqrt(((xy[:, None] - xy[None]) ** 2).sum(2))
     assert got == pytest.approx(apart @ np.eye(3)[rows["label"]], rel=1e-9)
+
+
+def test_comparison_takes_the_silhouette_found_with_k(spark, monkeypatch, tiny):
+    again = _calls(monkeypatch, clustering, "silhouette")
+    rows = {r.method: r for r in segmentation.clustering_comparison(spark, tiny).collect()}
+    assert len(again) == 1
+    chosen = segmentation.select_k(spark, tiny).where("chosen").first()
+    assert rows["kmeans"].clusters == chosen.k
+    assert rows["kmeans"].silhouette == pytest.approx(chosen.silhouette, rel=1e-9)

@@ -5,9 +5,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from bazaarlake.operators import clustering
+from bazaarlake.operators import clustering, models
 from bazaarlake.operators.pairwise import distance_sums, partial_sums
-from bazaarlake.plans import segmentation
+from bazaarlake.plans import model_jobs, segmentation
 
 
 def _calls(monkeypatch, module, name):
@@ -35,3 +35,10 @@ def test_comparison_takes_the_silhouette_found_with_k(spark, monkeypatch, tiny):
     chosen = segmentation.select_k(spark, tiny).where("chosen").first()
     assert rows["kmeans"].clusters == chosen.k
     assert rows["kmeans"].silhouette == pytest.approx(chosen.silhouette, rel=1e-9)
+
+
+def test_revenue_training_splits_once(spark, monkeypatch, tiny):
+    monkeypatch.setattr(model_jobs, "REGRESSORS", (("Random Forest", models.rf_regress),))
+    splits = _calls(monkeypatch, model_jobs, "revenue_sets")
+    assert model_jobs.revenue_model_training(spark, tiny).count() == 1
+    assert len(splits) == 1

@@ -42,3 +42,11 @@ def test_revenue_training_splits_once(spark, monkeypatch, tiny):
     splits = _calls(monkeypatch, model_jobs, "revenue_sets")
     assert model_jobs.revenue_model_training(spark, tiny).count() == 1
     assert len(splits) == 1
+
+
+def test_training_rows_are_dealt_over_tasks(spark, monkeypatch, sf_small):
+    monkeypatch.setattr(model_jobs, "TASK_ROWS", 400)
+    for train, test in (model_jobs.revenue_sets(spark, sf_small), model_jobs.rating_sets(spark, sf_small)):
+        sizes = [r["n"] for r in train.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
+        assert len(sizes) == -(-(train.count() + test.count()) // 400)
+        assert max(sizes) <= 400

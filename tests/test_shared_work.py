@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from bazaarlake.operators import clustering, models
+from bazaarlake.operators import clustering, kernel_machines, models
 from bazaarlake.operators.pairwise import distance_sums, partial_sums
 from bazaarlake.plans import model_jobs, segmentation
 
@@ -16,6 +16,14 @@ def _calls(monkeypatch, module, name):
     return seen
 
 
+def test_training_rows_are_dealt_over_tasks(spark, monkeypatch, sf_small):
+    monkeypatch.setattr(model_jobs, "TASK_ROWS", 400)
+    for train, test in (model_jobs.revenue_sets(spark, sf_small), model_jobs.rating_sets(spark, sf_small)):
+        sizes = [r["n"] for r in train.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
+        assert len(sizes) == -(-(train.count() + test.count()) // 400)
+        assert max(sizes) <= 400
+
+
 def test_distance_sums_leave_a_task_once_per_point_and_label(spark):
     rng = np.random.default_rng(5)
     rows = pd.DataFrame({"_id": range(600), "x": rng.normal(size=600), "y": rng.normal(size=600), "label": rng.integers(0, 3, 600), "w": 1})
@@ -44,9 +52,13 @@ def test_revenue_training_splits_once(spark, monkeypatch, tiny):
     assert len(splits) == 1
 
 
-def test_training_rows_are_dealt_over_tasks(spark, monkeypatch, sf_small):
-    monkeypatch.setattr(model_jobs, "TASK_ROWS", 400)
-    for train, test in (model_jobs.revenue_sets(spark, sf_small), model_jobs.rating_sets(spark, sf_small)):
-        sizes = [r["n"] for r in train.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
-        assert len(sizes) == -(-(train.count() + test.count()) // 400)
-        assert max(sizes) <= 400
+def test_machines_started_on_few_rows_decide_alike(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(1500, 2))
+    side = np.where((x**2).sum(1) > 1.4, 1.0, -1.0)
+    train = spark.createDataFrame(pd.DataFrame({"a": x[:, 0], "b": x[:, 1], "side": side}))
+    kernel = kernel_machines.kernel_features(train, ["a", "b"], 0.5, 100)
+    whole = kernel_machines.fit_machines(train, ["a", "b"], ["side"], kernel, 1.0)
+    monkeypatch.setattr(kernel_machines, "START_ROWS", 200)
+    started = kernel_machines.fit_machines(train, ["a", "b"], ["side"], kernel, 1.0)
+    assert np.mean((kernel(x) @ whole[0] > 0) == (kernel(x) @ started[0] > 0)) > 0.99

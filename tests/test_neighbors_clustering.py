@@ -3,10 +3,12 @@ brute-force NumPy on small inputs."""
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from bazaarlake.operators import clustering
 from bazaarlake.operators.clustering import dbscan, kmeans, silhouette, silhouette_sampled, silhouettes
-from bazaarlake.operators.neighbors import _k_smallest, k_distances, k_distances_approx, knn
-from bazaarlake.operators.pairwise import distance_sums
+from bazaarlake.operators.neighbors import _k_smallest, k_distances, k_distances_approx, knn, near_points
+from bazaarlake.operators.pairwise import distance_sums, grid_pair_map
 
 LINE = [0.0, 1.0, 2.0, 3.0, 4.0, 10.0]
 
@@ -246,3 +248,29 @@ def test_distance_sums_shuffle_sums_and_no_blocks(spark):
         assert [found[i, c] for i in range(300)] == pytest.approx(expected, rel=1e-9, abs=1e-12)
     some = points.where("_id % 7 = 0")
     assert {(r.qid, r.label): r.dsum for r in distance_sums(points, ["x", "y"], some).collect()} == pytest.approx({k: v for k, v in found.items() if k[0] % 7 == 0})
+
+
+def test_dbscan_compares_only_where_groups_are_not_linked_yet(spark, monkeypatch):
+    compared = []
+
+    def counted(query, ref, *rest):
+        compared.append(query.count() + ref.count())
+        return grid_pair_map(query, ref, *rest)
+
+    monkeypatch.setattr(clustering, "grid_pair_map", counted)
+    line = spark.range(300).select(F.col("id").alias("row_index"), F.col("id").cast("double").alias("x"))
+    got = dbscan(line, ["x"], 2.0, 5).collect()
+    assert {r.dbscan_cluster for r in got} == {0} and sum(not r.is_core for r in got) == 4
+    assert sum(compared) == 0
+
+
+def test_neighbours_found_for_the_radius_serve_dbscan(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, *np.round(p, 1).tolist()) for i, p in enumerate(np.vstack([rng.normal(0, 1, (150, 2)), rng.normal(5, 0.4, (150, 2)), rng.uniform(-4, 9, (40, 2))]))]
+    points = spark.createDataFrame(rows, "row_index bigint, x double, y double")
+    near = near_points(points, ["x", "y"], 5, leaf_rows=32)
+    alone, shared = (k_distances(points, ["x", "y"], 5, near=n).sort("row_index").collect() for n in (None, near))
+    assert alone == shared
+    lab, core = _brute_dbscan(np.array([r[1:] for r in rows]), 0.5, 5)
+    got = {r.row_index: (r.dbscan_cluster, r.is_core) for r in dbscan(points, ["x", "y"], 0.5, 5, near=near).collect()}
+    assert got == {i: (int(lab[i]), bool(core[i])) for i in range(len(rows))}

@@ -62,3 +62,10 @@ def test_machines_started_on_few_rows_decide_alike(spark, monkeypatch):
     monkeypatch.setattr(kernel_machines, "START_ROWS", 200)
     started = kernel_machines.fit_machines(train, ["a", "b"], ["side"], kernel, 1.0)
     assert np.mean((kernel(x) @ whole[0] > 0) == (kernel(x) @ started[0] > 0)) > 0.99
+
+
+def test_trees_grow_in_no_more_tasks_than_run_at_once(spark):
+    rows = spark.range(1000).repartition(40)
+    gathered = models._gathered(rows)
+    assert gathered.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert gathered.count() == 1000

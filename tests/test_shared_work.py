@@ -69,3 +69,11 @@ def test_trees_grow_in_no_more_tasks_than_run_at_once(spark):
     gathered = models._gathered(rows)
     assert gathered.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert gathered.count() == 1000
+
+
+def test_each_row_keeps_its_own_cluster(spark):
+    rows = [(1, "a", 10, 4.0, 1, 0), (1, "b", 90, 4.0, 1, 0), (2, "c", 95, 4.0, 1, 0)]
+    clean = spark.createDataFrame(rows, "row_index bigint, name string, price int, rating_average double, quantity_sold int, favourite_count int")
+    found = segmentation.clustered(clean, F.when(F.col("z_price") > 0, 1).otherwise(0))
+    assert found.columns == [*clean.columns, "cluster"]
+    assert sorted((r.name, r.cluster) for r in found.collect()) == [("a", 0), ("b", 1), ("c", 1)]

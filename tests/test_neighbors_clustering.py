@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bazaarlake.operators import clustering
 from bazaarlake.operators.clustering import dbscan, kmeans, silhouette, silhouette_sampled, silhouettes
-from bazaarlake.operators.neighbors import _k_smallest, k_distances, k_distances_approx, knn, near_points
+from bazaarlake.operators.neighbors import _k_smallest, closest, k_distances, k_distances_approx, knn, near_points
 from bazaarlake.operators.pairwise import distance_sums, grid_pair_map
 
 LINE = [0.0, 1.0, 2.0, 3.0, 4.0, 10.0]
@@ -231,6 +231,18 @@ def test_equal_distances_yield_k_rows_a_block():
     assert list(cols[rows == 1]) == [0, 1, 2, 3, 3000]
 
 
+def test_closest_rows_within_a_bound():
+    rng = np.random.default_rng(7)
+    x, y = (np.round(rng.normal(size=(n, 3)) * 10) for n in (200, 500))
+    d = np.sqrt(((x[:, None] - y) ** 2).sum(2))
+    bound = np.where(np.arange(200) % 2 == 0, np.inf, 4.0)
+    rows, cols, dist = closest(x, y, 5, bound)
+    for i in range(200):
+        nearest = [j for j in np.argsort(d[i], kind="stable")[:5] if d[i, j] <= bound[i]]
+        assert list(cols[rows == i]) == sorted(nearest)
+    assert list(dist) == list(d[rows, cols])
+
+
 def test_distance_sums_shuffle_sums_and_no_blocks(spark):
     rng = np.random.default_rng(5)
     x = np.round(rng.normal(size=(300, 2)), 2) + 1000

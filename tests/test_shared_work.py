@@ -1,11 +1,13 @@
 """Long jobs share out their work, and do each part of it once."""
 
+import threading
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from bazaarlake.operators import clustering, kernel_machines, models
+from bazaarlake.operators import clustering, features, kernel_machines, models
 from bazaarlake.operators.pairwise import distance_sums, partial_sums
 from bazaarlake.plans import model_jobs, segmentation
 
@@ -77,3 +79,23 @@ def test_each_row_keeps_its_own_cluster(spark):
     found = segmentation.clustered(clean, F.when(F.col("z_price") > 0, 1).otherwise(0))
     assert found.columns == [*clean.columns, "cluster"]
     assert sorted((r.name, r.cluster) for r in found.collect()) == [("a", 0), ("b", 1), ("c", 1)]
+
+
+def test_models_of_both_kinds_share_their_feature_rows(spark, monkeypatch, tiny):
+    monkeypatch.setattr(model_jobs, "REGRESSORS", (("KNN", models.knn_regress),))
+    monkeypatch.setattr(model_jobs, "CLASSIFIERS", (("KNN", models.knn_classify),))
+    prepared = _calls(monkeypatch, features, "supervised_features")
+    assert {r.model_type for r in model_jobs.best_models(spark, tiny).collect()} == {"Regression", "Classification"}
+    assert len(prepared) == 1
+
+
+def test_models_are_trained_at_the_same_time(spark, monkeypatch, tiny):
+    both = threading.Barrier(2, timeout=60)
+
+    def waits_for_another(train, test):
+        both.wait()
+        return test.select("row_index", F.col("revenue").alias("actual"), F.col("revenue").alias("prediction")), None
+
+    monkeypatch.setattr(model_jobs, "REGRESSORS", (("SVR", waits_for_another), ("KNN", waits_for_another)))
+    found = model_jobs._score_regressors(*model_jobs.revenue_sets(spark, tiny))[0]
+    assert [(r[1], r[2]) for r in found] == [("SVR", 1.0), ("KNN", 1.0)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bazaarlake.operators import clustering
 from bazaarlake.operators.clustering import dbscan, kmeans, silhouette, silhouette_sampled, silhouettes
-from bazaarlake.operators.neighbors import _k_smallest, closest, k_distances, k_distances_approx, knn, near_points
+from bazaarlake.operators.neighbors import _k_smallest, closest, k_distances, k_distances_approx, knn, near_points, split_space
 from bazaarlake.operators.pairwise import distance_sums, grid_pair_map
 
 LINE = [0.0, 1.0, 2.0, 3.0, 4.0, 10.0]
@@ -214,6 +214,18 @@ def test_knn_equals_brute_force(spark, leaf_rows):
     assert {(f.qid, f["rank"], f.rid, f.payload) for f in found} == want
 
 
+def test_extreme_values_do_not_draw_the_cuts(spark):
+    rng = np.random.default_rng(4)
+    x = np.column_stack([rng.normal(scale=0.01, size=400), rng.uniform(size=400), np.zeros(400)])
+    x[::50, 0] = 5.0
+    rows = [(i, *map(float, r)) for i, r in enumerate(x)]
+    ref = spark.createDataFrame(rows, "_id bigint, x double, y double, z double")
+    assert split_space(ref, ["x", "y", "z"], leaf_rows=100).axis[0] == 1
+    got = {(r.qid, r["rank"]): r.rid for r in knn(ref, ref, ["x", "y", "z"], 3, leaf_rows=100).collect()}
+    order = np.argsort(((x[:, None] - x[None]) ** 2).sum(-1), axis=1, kind="stable")[:, :3]
+    assert got == {(i, n + 1): order[i, n] for i in range(len(x)) for n in range(3)}
+
+
 def test_knn_with_fewer_references_than_k(spark):
     ref = spark.createDataFrame([(1, 0.0), (2, 500.0)], "_id bigint, x double")
     query = spark.createDataFrame([(7, 1.0), (8, 400.0)], "_id bigint, x double")

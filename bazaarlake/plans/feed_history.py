monthly_summary_refresh: parse each delivered record once

Symptom: refreshing the monthly summaries took 36 CPU seconds for 17 MB of deliveries (60,000 records), nearly all of it in parsing.
Evidence: the filter for good records held 64 copies of the CSV parser, one for each test of a field, and the product and brand summaries each moved and parsed all texts again.
Fix: a record's fields are now rows of an explode, which the optimizer does not copy, and both summaries read the parsed columns from one checkpoint. All other feed jobs use the same parser.
Effect: at 1 GB of input CPU 658 -> 230 s, shuffle 0.51 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3224 -> 563 s, shuffle 3.02 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 1.09 GB, longest task 134 -> 30 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 731 -> 267 s, shuffle 0.51 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -24,9 +24,13 @@ from bazaarlake.plans.feed_jobs import (
 from bazaarlake.plans.sql_text import CLEANED_LISTINGS, defaulted, folded, normalized
 from bazaarlake.sources import feed_csv
 from bazaarlake.sources.schema import STAGING_NAMES
-from bazaarlake.sources.tables import listings, new_run_dir, read_table
+from bazaarlake.sources.tables import ensure_checkpoint_dir, listings, new_run_dir, read_table
 from bazaarlake.sources.warehouse_store import Warehouse
 
+# What the monthly summaries read of a record.
+SUMMARISED_COLUMNS = (
+    "extracted_at", "id", "name", "price", "quantity_sold", "brand", "current_seller", "rating_average", "review_count",
+)
 # A seller seen within this many days of the latest export is active.
 ACTIVE_DAYS = 30
 
@@ -79,7 +83,9 @@ def refresh_monthly_summaries(feed: DataFrame, wh: Warehouse) -> None:
         return
     batch = f"refresh{done:08d}"
     wh.write_batch("summarised_files", batch, fresh.select("file_id"))
-    records = feed_csv.good_records(feed_csv.first_deliveries(feed).where(month.isin(months)))
+    # Both summaries read the parsed rows, so the files' text is moved and parsed once.
+    ensure_checkpoint_dir(wh.spark)
+    records = feed_csv.good_records(feed_csv.first_deliveries(feed).where(month.isin(months))).select(*SUMMARISED_COLUMNS).checkpoint()
     wh.write_batch("product_months", batch, product_months(records))
     wh.write_batch("brand_months", batch, brand_months(records))
     wh.write_batch("refreshed_months", batch, wh.spark.createDataFrame([(m,) for m in months], "month date"))

@@ -62,11 +62,17 @@ def _null_token(c: Column) -> Column:
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add ``n_fields`` and ``fields`` (struct f0..f18 of text, NULL tokens
-    already NULL, missing trailing fields NULL, extra fields dropped)."""
-    parsed = F.from_csv(F.col("raw"), _RAW_FIELDS, CSV_OPTIONS)
-    return records.withColumn("n_fields", field_count(F.col("raw"))).withColumn(
+    already NULL, missing trailing fields NULL, extra fields dropped).
+
+    The parser's result is exploded, which gives one row a record: as a plain
+    expression it would be copied into every test and cast of a field, and each
+    copy would parse the record again.
+    """
+    parsed = F.explode(F.array(F.from_csv(F.col("raw"), _RAW_FIELDS, CSV_OPTIONS)))
+    split = records.select("*", field_count(F.col("raw")).alias("n_fields"), parsed.alias("fields"))
+    return split.withColumn(
         "fields",
-        F.struct(*[_null_token(parsed[f"f{i}"]).alias(f"f{i}") for i in range(FIELD_COUNT)]),
+        F.struct(*[_null_token(F.col(f"fields.f{i}")).alias(f"f{i}") for i in range(FIELD_COUNT)]),
     )
 
 

@@ -58,6 +58,18 @@ def test_monthly_summaries_file_by_file_equal_one_refresh(spark, tmp_path):
     assert steps.read("refreshed_months").count() == batches
 
 
+def test_monthly_summaries_share_the_parsed_records(spark, tmp_path, monkeypatch):
+    plans = []
+    for name in ("product_months", "brand_months"):
+        def summary(records, build=getattr(feed_history, name)):
+            plans.append(records._jdf.queryExecution().optimizedPlan().toString())
+            return build(records)
+
+        monkeypatch.setattr(feed_history, name, summary)
+    refresh_monthly_summaries(_feed(spark, FILES), Warehouse(spark, str(tmp_path)))
+    assert len(plans) == 2 and not any("from_csv" in plan for plan in plans)
+
+
 def test_stopped_refresh_changes_nothing(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     refresh_monthly_summaries(_feed(spark, FILES[:1]), wh)

@@ -46,6 +46,12 @@ def test_quarantine_reasons(spark):
     assert got == {1: "too_few_fields", 2: "too_many_fields", 3: "bad_value", 4: "too_few_fields"}
 
 
+def test_each_record_is_parsed_once(spark):
+    good = feed_csv.good_records(_feed(spark, [_record(0), _record(1, price="12k")]))
+    assert good._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
+    assert [r.record_number for r in good.collect()] == [0]
+
+
 def test_tolerant_read_pads_short_and_skips_long(spark):
     body = [_record(0), _record(1, drop=2), _record(2, extra="x")]
     rows = {r.record_number: r for r in feed_csv.tolerant_read(_feed(spark, body)).collect()}

rating_knn: keep equal values on one side of a cut

Symptom: the k-NN search behind rating_knn shuffled 174 MB in one run over 321,600 listing rows and 272 MB in another.
Evidence: cuts lay exactly on values of the reference rows. Test rows are scaled in a separate pass whose mean can differ in the last digit, so rows with the same rating or brand fell on the other side, found only distant neighbours there and then visited 979,649 leaves instead of 240,709.
Fix: a cut lies halfway between two neighbouring values. Results do not depend on the cuts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1298 -> 1298 s, shuffle 2.77 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 206 -> 172 MB; at 6 GB of input CPU 21030 -> 12359 s, shuffle 47.44 -> 13.64 GB, spill 3.78 -> 0.00 GB, read 3.92 -> 3.92 GB, longest task 774 -> 808 s, peak JVM execution memory of a task 1242 -> 1074 MB; with hot keys, at 1 GB of input CPU 1418 -> 1305 s, shuffle 2.62 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -66,7 +66,9 @@ def split_space(points: DataFrame, feats: Sequence[str], leaf_rows: int = LEAF_R
                 axis[node] = np.argmax(np.abs(part - np.median(part, axis=0)).mean(axis=0))
                 v = part[:, axis[node]]
                 middle = np.partition(v, len(v) // 2)[len(v) // 2]
-                cut[node] = middle if middle > v.min() else v[v > middle].min()
+                above = middle if middle > v.min() else v[v > middle].min()
+                # Between two values: rounding may differ for query points, which belong with equal reference points.
+                cut[node] = (v[v < above].max() + above) / 2
             below = part[:, axis[node]] < cut[node]
             parts += [part[below], part[~below]]
     return SpaceSplit(depth, axis, cut)

@@ -226,6 +226,14 @@ def test_extreme_values_do_not_draw_the_cuts(spark):
     assert got == {(i, n + 1): order[i, n] for i in range(len(x)) for n in range(3)}
 
 
+def test_rounding_does_not_part_equal_values(spark):
+    ref = spark.createDataFrame([(i, i % 7 / 3) for i in range(300)], "_id bigint, x double")
+    split = split_space(ref, ["x"], leaf_rows=50)
+    x = np.arange(7)[:, None] / 3
+    assert len(set(split.leaf_of(x))) > 1
+    assert (split.leaf_of(x - 1e-12) == split.leaf_of(x)).all() and (split.leaf_of(x + 1e-12) == split.leaf_of(x)).all()
+
+
 def test_knn_with_fewer_references_than_k(spark):
     ref = spark.createDataFrame([(1, 0.0), (2, 500.0)], "_id bigint, x double")
     query = spark.createDataFrame([(7, 1.0), (8, 400.0)], "_id bigint, x double")
